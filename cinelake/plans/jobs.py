@@ -15,7 +15,7 @@ from cinelake.functions import cleaning as C
 from cinelake.operators import pages as P
 from cinelake.operators import quality
 from cinelake.plans import enrichment as E
-from cinelake.plans.model import STAGED_COLUMNS, FilmModel, clean_exports
+from cinelake.plans.model import CLEANED_EXPORTS_SQL, STAGED_COLUMNS, FilmModel, clean_exports
 from cinelake.sinks.publish import TableStore
 from cinelake.sources import tables
 
@@ -148,3 +148,10 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild everything from raw exports and stored pages; returns the enriched top table."""
     store = TableStore.for_input(spark, folder)
     return run_full_refresh(spark, folder, store)["movies_top_1000"]
+
+
+# Reference SQL (DuckDB): the staging films table, one row per film_exports row.
+STAGED_FILMS_SQL = f"""
+SELECT id, title, budget, revenue, year, vote_average, genres, production_companies
+FROM ({CLEANED_EXPORTS_SQL}) AS cleaned
+"""

@@ -49,3 +49,14 @@ def landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Full ingest from the landing folder into the staging films table."""
     store = TableStore.for_input(spark, folder.rstrip("/") + "#landing")
     return run_landing_ingest(spark, _files(spark, folder), store)
+
+
+# Reference SQL (DuckDB): the landing catalog, from the path alone.
+LANDING_CATALOG_SQL = r"""
+SELECT path, name,
+  CASE WHEN contains(name, '.') THEN regexp_extract(name, '\.([^.]*)$', 1) ELSE '' END AS extension,
+  CASE regexp_extract(name, '\.([^.]*)$', 1)
+    WHEN 'zip' THEN 'unzip' WHEN 'gz' THEN 'gunzip' WHEN 'csv' THEN 'read' WHEN 'xml' THEN 'read'
+    WHEN 'txt' THEN 'skip' ELSE 'reject' END AS action
+FROM (SELECT path, regexp_extract(path, '([^/]*)$', 1) AS name FROM landing_files) AS named
+"""

@@ -29,6 +29,59 @@ STAGED_COLUMNS = (
 TOP_K = 1000
 
 
+def _sql_nulled(column: str) -> str:
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in C.MISSING_TOKENS)
+    return f"CASE WHEN {column} IN ({tokens}) THEN NULL ELSE {column} END"
+
+
+def _sql_lenient(column: str, type_: str) -> str:
+    return f"CASE WHEN regexp_matches({column}, '{C.DECIMAL_TEXT}') THEN TRY_CAST({column} AS {type_}) END"
+
+
+# Reference SQL (DuckDB) for the cleaned export rows: the staged columns plus
+# the record's source columns, one row per film_exports row.
+CLEANED_EXPORTS_SQL = f"""
+SELECT export_file, line_no, exported_at, landed_at, raw_id,
+  CASE WHEN {_sql_lenient('id_n', 'DECIMAL(38,18)')} = floor({_sql_lenient('id_n', 'DECIMAL(38,18)')})
+       THEN TRY_CAST({_sql_lenient('id_n', 'DECIMAL(38,18)')} AS BIGINT) END AS id,
+  title_n AS title,
+  {_sql_lenient('budget_n', 'DECIMAL(18,2)')} AS budget,
+  {_sql_lenient('revenue_n', 'DECIMAL(18,2)')} AS revenue,
+  CASE WHEN regexp_matches(split_part(release_date_n, '-', 1), '^[+-]?[0-9]+$')
+       THEN TRY_CAST(split_part(release_date_n, '-', 1) AS INTEGER) END AS year,
+  {_sql_lenient('vote_average_n', 'DECIMAL(6,3)')} AS vote_average,
+  genres_n AS genres, production_companies_n AS production_companies,
+  raw_title, raw_release_date, raw_budget
+FROM (
+  SELECT export_file, line_no, exported_at, landed_at,
+    id AS raw_id, title AS raw_title, release_date AS raw_release_date, budget AS raw_budget,
+    {', '.join(_sql_nulled(c) + ' AS ' + c + '_n' for c in C.FILM_COLUMNS)}
+  FROM film_exports
+) AS nulled
+"""
+
+# Reference SQL (DuckDB): exact budget / revenue ratio on whole cents, for
+# use over a relation with budget and revenue columns.
+RATIO_SQL = """
+CASE WHEN budget IS NULL OR revenue IS NULL OR revenue = 0 THEN NULL
+ELSE CAST(
+  CAST(
+    sign(budget) * sign(revenue)
+    * ((2 * abs(CAST(budget * 100 AS HUGEINT)) * 10000 + abs(CAST(revenue * 100 AS HUGEINT)))
+       // (2 * abs(CAST(revenue * 100 AS HUGEINT))))
+  AS DECIMAL(38,4)) * CAST(0.0001 AS DECIMAL(5,4))
+AS DECIMAL(18,4)) END
+"""
+
+# Reference SQL (DuckDB): the films of the films table without their
+# combination ids (valid when every movie_id has one version).
+FILM_ROWS_SQL = f"""
+SELECT DISTINCT id AS movie_id, title, budget, revenue, {RATIO_SQL} AS budget_revenue_ratio,
+  year, vote_average AS rating
+FROM ({CLEANED_EXPORTS_SQL}) AS cleaned WHERE id IS NOT NULL
+"""
+
+
 def clean_exports(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed staging rows from raw export rows; one row per input row.
 
@@ -74,23 +127,21 @@ def unique_versions(versions: DataFrame) -> DataFrame:
     """One row per movie_id; fails the query when a film has two different versions.
 
     A single aggregation by movie_id keeps the smallest and largest version;
-    they differ exactly when the film has conflicting rows. Partial
-    aggregation collapses re-exports before the shuffle.
+    they differ exactly when the film has conflicting rows. The check is a
+    row filter, so it runs whatever columns a caller later keeps (a ratio
+    overflow inside a version fails here too). Partial aggregation collapses
+    re-exports before the shuffle.
     """
     rest = [c for c in MOVIE_COLUMNS if c != "movie_id"]
     row = F.struct(*rest)
     grouped = versions.groupBy("movie_id").agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
-    checked = F.when(
-        F.col("lo").eqNullSafe(F.col("hi")), F.col("lo")
-    ).otherwise(
+    agree = F.when(F.col("lo").eqNullSafe(F.col("hi")), F.lit(True)).otherwise(
         F.raise_error(
             F.concat(F.lit("movie_id "), F.col("movie_id").cast("string"),
                      F.lit(" has conflicting versions; nothing is published"))
-        ).cast(grouped.schema["lo"].dataType)
-    )
-    return grouped.select("movie_id", checked.alias("v")).select(
-        "movie_id", *[F.col(f"v.{c}").alias(c) for c in rest]
+        )
     )
+    return grouped.where(agree).select("movie_id", *[F.col(f"lo.{c}").alias(c) for c in rest])
 
 
 class FilmModel:

@@ -17,7 +17,8 @@ from cinelake.operators import pages as P
 from cinelake.operators.ranking import forward_fill, top_k_per_group
 from cinelake.plans import enrichment as E
 from cinelake.plans.jobs import quarantined
-from cinelake.plans.model import FilmModel, clean_exports
+from cinelake.functions.urls import DEFAULT_PREFIX
+from cinelake.plans.model import CLEANED_EXPORTS_SQL, FILM_ROWS_SQL, FilmModel, clean_exports
 from cinelake.sources import tables
 
 def _model(spark: SparkSession, folder: str) -> FilmModel:
@@ -140,7 +141,7 @@ def genre_film_counts(spark: SparkSession, folder: str) -> DataFrame:
     counts = _film_children(model, "genres").groupBy("genres_id").agg(
         F.count("*").alias("films"),
         F.count("budget_revenue_ratio").alias("films_with_ratio"),
-        F.avg("budget_revenue_ratio").cast("double").alias("mean_ratio"),
+        (F.sum("budget_revenue_ratio").cast("double") / F.count("budget_revenue_ratio")).alias("mean_ratio"),
     )
     return _child_names(model, "genres").join(counts, "genres_id", "left").select(
         "genres_id", "genres_name",
@@ -543,3 +544,85 @@ def abstract_coverage(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.coalesce("page_abstract", F.lit(False))).alias("page_abstract"),
         F.count_if(F.coalesce("dump_abstract", F.lit(False))).alias("dump_abstract"),
     )
+
+
+# Reference SQL (DuckDB) over the raw tables registered as views -----------------
+
+YEARLY_PROFILE_SQL = f"""
+SELECT year, count(*) AS films, count(budget_revenue_ratio) AS films_with_ratio,
+  min(budget_revenue_ratio) AS min_ratio, max(budget_revenue_ratio) AS max_ratio,
+  count(*) FILTER (WHERE revenue = 0) AS zero_revenue
+FROM ({FILM_ROWS_SQL}) AS movies GROUP BY year
+"""
+
+TITLE_URLS_SQL = f"""
+SELECT movie_id, title, '{DEFAULT_PREFIX}' || replace(title, ' ', '_') AS url
+FROM ({FILM_ROWS_SQL}) AS movies
+"""
+
+TITLE_URL_COLLISIONS_SQL = f"""
+SELECT url, count(*) AS films, list_sort(list(movie_id)) AS movie_ids
+FROM ({TITLE_URLS_SQL}) AS urls WHERE url IS NOT NULL GROUP BY url HAVING count(*) >= 2
+"""
+
+EXPORT_FILE_PROFILE_SQL = f"""
+SELECT export_file, count(*) AS rows, count(DISTINCT line_no) AS records,
+  count(DISTINCT CASE WHEN id IS NULL THEN line_no END) AS bad_ids,
+  min(exported_at) AS exported_at, max(landed_at) AS landed_at
+FROM ({CLEANED_EXPORTS_SQL}) AS cleaned GROUP BY export_file
+"""
+
+LATE_EXPORT_FILES_SQL = """
+SELECT export_file, exported_at, landed_at,
+  (epoch_us(landed_at) - epoch_us(exported_at)) // 1000000 AS delay_seconds
+FROM (SELECT export_file, min(exported_at) AS exported_at, max(landed_at) AS landed_at
+      FROM film_exports GROUP BY export_file) AS per_file
+WHERE epoch_us(landed_at) - epoch_us(exported_at) > 86400000000
+"""
+
+SHIFTED_ROW_QUARANTINE_SQL = f"""
+SELECT DISTINCT export_file, line_no, raw_id, raw_title AS title, raw_release_date AS release_date,
+  raw_budget AS budget
+FROM ({CLEANED_EXPORTS_SQL}) AS cleaned WHERE id IS NULL
+"""
+
+RELEASE_YEAR_FORWARD_FILL_SQL = f"""
+SELECT export_file, line_no, id,
+  last_value(year IGNORE NULLS) OVER (PARTITION BY export_file ORDER BY line_no
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS filled_year,
+  year IS NULL AS year_was_null
+FROM (SELECT DISTINCT export_file, line_no, id, year FROM ({CLEANED_EXPORTS_SQL}) AS c) AS records
+"""
+
+PAGE_LATEST_SQL = """
+SELECT url, status, html, fetched_at, coalesce(status < 400, false) AS url_valid
+FROM page_snapshots
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) = 1
+"""
+
+FETCH_STATUS_SUMMARY_SQL = """
+SELECT status, count(*) AS urls, sum(fetches) AS fetches
+FROM (SELECT url, arg_max(status, fetched_at) AS status, count(*) AS fetches
+      FROM (SELECT DISTINCT url, fetched_at, status FROM page_snapshots) AS f GROUP BY url) AS per_url
+GROUP BY status
+"""
+
+DUMP_BY_URL_SQL = """
+SELECT url, doc_pos,
+  CASE WHEN starts_with(title, 'Wikipedia: ') THEN substr(title, 12) ELSE title END AS article_title,
+  abstract
+FROM abstract_dump WHERE url IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY doc_pos) = 1
+"""
+
+DUMP_DUPLICATE_URLS_SQL = """
+SELECT url, count(*) AS docs, min(doc_pos) AS first_doc_pos, max(doc_pos) AS last_doc_pos,
+  count(DISTINCT abstract) AS abstracts
+FROM abstract_dump WHERE url IS NOT NULL GROUP BY url HAVING count(*) >= 2
+"""
+
+FILM_ABSTRACTS_FROM_DUMP_SQL = f"""
+SELECT u.movie_id, u.url, d.abstract
+FROM ({TITLE_URLS_SQL}) AS u JOIN ({DUMP_BY_URL_SQL}) AS d ON u.url = d.url
+WHERE d.abstract IS NULL OR NOT contains(d.abstract, 'may refer to:')
+"""
