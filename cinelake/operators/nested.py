@@ -126,3 +126,14 @@ def dimension(model: DataFrame, column: str) -> DataFrame:
         .select(F.col("item.id").alias(f"{column}_id"), F.col("item.name").alias(f"{column}_name"))
         .distinct()
     )
+
+
+def normalise_list_column(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Normalise one list column of any name into (lookup, bridge, dimension).
+
+    ``lookup`` maps each distinct text with elements to its combination id,
+    ``bridge`` maps combination ids to child ids and ``dimension`` child ids
+    to names. Each distinct text is parsed once.
+    """
+    model = number_combinations(parse_texts(distinct_texts(stack_list_cells(df, (column,)))).persist())
+    return lookup(model, column), bridge(model, column), dimension(model, column)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.plans import jobs
 from cinelake.plans.jobs import STAGING, staging_tables
 from cinelake.plans.model import FilmModel, clean_exports
 from cinelake.sinks.publish import TableStore
@@ -45,6 +46,17 @@ def run_landing_ingest(spark: SparkSession, files: DataFrame, store: TableStore)
     return written["landing_rows"]
 
 
+def landing_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the model from the landing folder's film CSVs and the stored pages.
+
+    Landing ingest, model and enrichment in order; returns the enriched top table.
+    """
+    store = TableStore.for_input(spark, folder.rstrip("/") + "#landing")
+    run_landing_ingest(spark, _files(spark, folder), store)
+    jobs.run_model(spark, store)
+    return jobs.run_enrichment(spark, folder, store)["movies_top_1000"]
+
+
 def landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Full ingest from the landing folder into the staging films table."""
     store = TableStore.for_input(spark, folder.rstrip("/") + "#landing")

@@ -187,6 +187,27 @@ def genre_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def genre_company_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Films per (genre, production company) pair, read through both bridges.
+
+    Films are first counted per (genre combination, company combination);
+    the pairs of children come from the two bridges of each combination
+    pair, so the expansion is over distinct combinations, not over films.
+    """
+    model = _model(spark, folder)
+    g, c = "genres_combinations_id", "production_companies_combinations_id"
+    per_pair = model.movies.where(F.col(g).isNotNull() & F.col(c).isNotNull()).groupBy(g, c).agg(
+        F.count("*").alias("n")
+    )
+    genres = model.bridge("genres").where(F.col("genres_id").isNotNull()).distinct()
+    companies = model.bridge("production_companies").where(F.col("production_companies_id").isNotNull()).distinct()
+    return (
+        per_pair.join(genres, g).join(companies, c)
+        .groupBy("genres_id", "production_companies_id")
+        .agg(F.sum("n").alias("films"))
+    )
+
+
 def _combination_counts(model: FilmModel, column: str) -> DataFrame:
     comb = f"{column}_combinations_id"
     used = model.movies.where(F.col(comb).isNotNull()).groupBy(comb).agg(F.count("*").alias("n"))

@@ -234,3 +234,21 @@ def doc_batches(batches, row_tag: str = "doc"):
 def abstract_docs(files: DataFrame) -> DataFrame:
     """One row per doc element of the XML abstract files (gzipped or plain) in the landing folder."""
     return _with_actions(files).mapInArrow(doc_batches, DOC_SCHEMA)
+
+
+def read_landing_folder(spark, folder: str) -> DataFrame:
+    """The files under ``folder`` (any depth) as landing rows: relative path, time, length, bytes.
+
+    Uses Spark's binaryFile source, which lists and splits the files over
+    tasks; ``content`` is read only by the steps that select it.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    base = folder.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"
+    relative = F.regexp_extract("path", "^(?:[a-z]+:)?/*" + _quote(base) + "(.*)$", 1)
+    return files.select(
+        relative.alias("path"), F.col("modificationTime").alias("modification_time"), "length", "content"
+    )
+
+
+def _quote(text: str) -> str:
+    return "".join(ch if ch.isalnum() or ch in "/_-" else "\\" + ch for ch in text)

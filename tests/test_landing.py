@@ -121,3 +121,24 @@ def test_film_rows_match_python_csv(spark, sf001):
                 want.append((path, name, n) + tuple(cells.get(f) or None for f in landing.FILM_FIELDS))
     got = [tuple(r) for r in L.landing_film_rows(spark, sf001).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_read_landing_folder_matches_table(spark, sf001, scratch_dir):
+    import os
+
+    con = duck(sf001)
+    for path, content in con.execute("SELECT path, content FROM landing_files").fetchall():
+        target = os.path.join(scratch_dir, "landing", path)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as out:
+            out.write(content)
+    files = landing.read_landing_folder(spark, os.path.join(scratch_dir, "landing"))
+    got = sorted(tuple(r) for r in landing.film_rows(files).collect())
+    want = sorted(tuple(r) for r in L.landing_film_rows(spark, sf001).collect())
+    assert got == want
+
+
+def test_landing_refresh_publishes_enriched_top(spark, sf001):
+    rows = L.landing_refresh(spark, sf001).collect()
+    assert 0 < len(rows) <= 1000
+    assert {"url", "abstract", "budget_revenue_ratio"} <= set(rows[0].asDict())

@@ -120,3 +120,26 @@ def test_key_checks_report_odd_rows(spark, odd):
     check(reports.primary_key_violations(spark, odd), expected)
     with pytest.raises(Exception, match="conflicting versions"):
         reports.movies_table(spark, odd).count()
+
+
+def test_genre_company_counts(spark, sf001, brute):
+    check(reports.genre_company_counts(spark, sf001), brute.sql("""
+        SELECT g.child, p.child, count(DISTINCT m.movie_id) FROM movies m
+        JOIN bridge_genres g ON m.genres_combinations_id = g.cid
+        JOIN bridge_production_companies p ON m.production_companies_combinations_id = p.cid
+        WHERE g.child IS NOT NULL AND p.child IS NOT NULL GROUP BY 1, 2"""))
+
+
+def test_normalise_any_list_column(spark):
+    from cinelake.operators.nested import normalise_list_column
+
+    # Made-up cells in a column with another name.
+    df = spark.createDataFrame(
+        [("[{'id': 3, 'name': 'Noir'}]",), ("[{'id': 1, 'name': 'Art'}, {'id': 3, 'name': 'Noir'}]",), ("[]",), ("NA",), (None,)],
+        "styles string",
+    )
+    lookup, bridge, dim = normalise_list_column(df, "styles")
+    assert sorted(tuple(r) for r in lookup.collect()) == [
+        ("[{'id': 1, 'name': 'Art'}, {'id': 3, 'name': 'Noir'}]", 1), ("[{'id': 3, 'name': 'Noir'}]", 2)]
+    assert sorted(tuple(r) for r in bridge.collect()) == [(1, 1), (1, 3), (2, 3)]
+    assert sorted(tuple(r) for r in dim.collect()) == [(1, "Art"), (3, "Noir")]
