@@ -9,6 +9,7 @@ the same elements in another order or spelling form another combination.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,7 +92,7 @@ def number_combinations(parsed: DataFrame) -> DataFrame:
         parsed.where(has_items), ["list_column"], ["text"], "combination_id"
     )
     rest = parsed.where(~has_items).withColumn("combination_id", F.lit(None).cast("bigint"))
-    return ranked.unionByName(rest)
+    return ranked.unionByName(rest).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def lookup(model: DataFrame, column: str) -> DataFrame:

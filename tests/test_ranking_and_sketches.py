@@ -17,9 +17,14 @@ def test_ordinal_equals_dense_rank(spark):
     words = {"".join(rnd.choice("abcé光Z ") for _ in range(rnd.randint(0, 6))) for _ in range(600)}
     rows = [(g, w) for w in words for g in ("genres", "production_companies") if rnd.random() < 0.7]
     df = spark.createDataFrame(rows, "list_column string, text string")
-    got = {(r["list_column"], r["text"]): r["n"] for r in ordinal_within(df, ["list_column"], ["text"], "n", 5).collect()}
     want = df.withColumn("n", F.dense_rank().over(Window.partitionBy("list_column").orderBy("text")))
-    assert got == {(r["list_column"], r["text"]): r["n"] for r in want.collect()}
+    want = {(r["list_column"], r["text"]): r["n"] for r in want.collect()}
+    # The range-partitioned path (forced with a zero row bound) and the single-task path.
+    scalable = ordinal_within(df, ["list_column"], ["text"], "n", 5, single_task_rows=0)
+    got = {(r["list_column"], r["text"]): r["n"] for r in scalable.collect()}
+    assert got == want
+    small = ordinal_within(df, ["list_column"], ["text"], "n", 5)
+    assert {(r["list_column"], r["text"]): r["n"] for r in small.collect()} == want
     # Binary (UTF-8 byte) order.
     for g in ("genres", "production_companies"):
         ordered = sorted((t for (c, t) in got if c == g), key=lambda t: t.encode("utf-8"))
@@ -30,10 +35,13 @@ def test_forward_fill_matches_window(spark):
     rnd = random.Random(3)
     rows = [("hot" if i % 3 else f"f{i % 7}", i, rnd.choice([None, None, 1990 + i % 30])) for i in range(3000)]
     df = spark.createDataFrame(rows, "file string, line bigint, year int")
-    got = {(r["file"], r["line"]): r["filled"] for r in forward_fill(df, ["file"], "line", "year", "filled", 6).collect()}
     w = Window.partitionBy("file").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("filled", F.last("year", ignorenulls=True).over(w))
-    assert got == {(r["file"], r["line"]): r["filled"] for r in want.collect()}
+    want = {(r["file"], r["line"]): r["filled"] for r in want.collect()}
+    scalable = forward_fill(df, ["file"], "line", "year", "filled", 6, single_task_rows=0)
+    assert {(r["file"], r["line"]): r["filled"] for r in scalable.collect()} == want
+    small = forward_fill(df, ["file"], "line", "year", "filled", 6)
+    assert {(r["file"], r["line"]): r["filled"] for r in small.collect()} == want
 
 
 def test_top_k_plans_without_global_sort(spark):
