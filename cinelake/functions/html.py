@@ -46,6 +46,12 @@ class _ParagraphCollector(HTMLParser):
             del self._stack[self._p_depth:]
 
     def handle_starttag(self, tag, attrs):
+        if self._raw:
+            # Markup inside noscript or template content is not part of the document.
+            if tag in RAW_TEXT:
+                self._raw += 1
+                self._stack.append(tag)
+            return
         if tag in CLOSES_PARAGRAPH and self._parts is not None:
             self._close_paragraph()
         if tag == "p":
@@ -59,12 +65,16 @@ class _ParagraphCollector(HTMLParser):
             self._stack.append(tag)
 
     def handle_startendtag(self, tag, attrs):
+        if self._raw:
+            return
         if tag in CLOSES_PARAGRAPH and self._parts is not None:
             self._close_paragraph()
         if tag == "p":
             self.paragraphs.append("")
 
     def handle_endtag(self, tag):
+        if self._raw and tag not in RAW_TEXT:
+            return
         if tag == "p":
             if self._parts is None:
                 self.paragraphs.append("")

@@ -154,6 +154,8 @@ def test_html_paragraphs():
     assert paragraphs("<p>one<!-- <p>hidden</p> --> two</p><style>p{}</style>") == ["one two"]
     assert paragraphs("<p>x</p></p>") == ["x", ""]
     assert paragraphs("<p>  keep  spaces </p>") == ["  keep  spaces "]
+    assert paragraphs("<noscript><p>no</p></noscript><template><p>t</p></template><p>yes</p>") == ["yes"]
+    assert paragraphs("<ul><li><p>in item</li></ul><p>after") == ["in item", "after"]
     assert paragraphs(None) is None
 
 
