@@ -14,10 +14,18 @@ from cinelake.session import checkpoint_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 # Inputs up to this many rows are ranked with a plain window in one task;
-# larger ones take the range-partitioned path.
+# larger ones take the range-partitioned path. The session setting
+# cinelake.singleTaskRows overrides it (0 always takes the partitioned path).
 SINGLE_TASK_ROWS = 1_000_000
 
 
+def _single_task_rows(df: DataFrame, given: int | None) -> int:
+    if given is not None:
+        return given
+    configured = df.sparkSession.conf.get("cinelake.singleTaskRows", None)
+    return int(configured) if configured not in (None, "") else SINGLE_TASK_ROWS
+
+
 def _partitions(df: DataFrame) -> int:
     spark = df.sparkSession
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
@@ -29,7 +37,7 @@ def ordinal_within(
     order_cols: list[str],
     out_col: str,
     num_partitions: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
+    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Number rows from 1 within each group in ascending ``order_cols`` order.
 
@@ -42,7 +50,8 @@ def ordinal_within(
     cannot renumber them. Per-partition counts (one row per partition and
     group, broadcast) turn positions into global numbers.
     """
-    if single_task_rows and df.count() <= single_task_rows:
+    bound = _single_task_rows(df, single_task_rows)
+    if bound and df.count() <= bound:
         w = Window.partitionBy(*group_cols).orderBy(*order_cols) if group_cols else Window.orderBy(*order_cols)
         return df.withColumn(out_col, F.row_number().over(w).cast("bigint"))
     checkpoint_dir(df.sparkSession)
@@ -99,7 +108,7 @@ def forward_fill(
     value_col: str,
     out_col: str,
     num_partitions: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
+    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Carry the last non-null ``value_col`` forward in ``order_col`` order within each group.
 
@@ -111,7 +120,8 @@ def forward_fill(
     the value that enters a piece comes from the last non-null value of the
     earlier pieces of the same group, computed on the small per-piece table.
     """
-    if single_task_rows and df.count() <= single_task_rows:
+    bound = _single_task_rows(df, single_task_rows)
+    if bound and df.count() <= bound:
         w = Window.partitionBy(*partition_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
         return df.withColumn(out_col, F.last(value_col, ignorenulls=True).over(w))
     checkpoint_dir(df.sparkSession)
