@@ -116,11 +116,18 @@ def paragraphs(html: str | None) -> list[str] | None:
 
 
 def paragraph_batches(batches):
-    """``mapInArrow`` body: replaces ``html`` with its ``paragraphs`` array."""
+    """``mapInArrow`` body: replaces ``html`` with its ``paragraphs`` array.
+
+    When the batch has a ``url_valid`` column, only valid pages are parsed;
+    the others get null paragraphs.
+    """
     for batch in batches:
         names = list(batch.schema.names)
         at = names.index("html")
         texts = batch.column(at).to_pylist()
+        if "url_valid" in names:
+            valid = batch.column(names.index("url_valid")).to_pylist()
+            texts = [t if v else None for t, v in zip(texts, valid)]
         arrays = [batch.column(i) for i in range(batch.num_columns) if i != at]
         kept = [n for i, n in enumerate(names) if i != at]
         arrays.append(pa.array([paragraphs(t) for t in texts], type=pa.list_(pa.string())))

@@ -44,7 +44,7 @@ def explode_paragraphs(paragraphs: DataFrame) -> DataFrame:
     )
 
 
-def match_titles(titles: DataFrame, pages: DataFrame, marker: str = DISAMBIGUATION_MARKER) -> DataFrame:
+def match_titles(titles: DataFrame, snapshots: DataFrame, marker: str = DISAMBIGUATION_MARKER) -> DataFrame:
     """Judge the page of each (title, url) pair and pick its abstract.
 
     ``titles`` holds distinct (title, url). The result has one row per input
@@ -52,13 +52,16 @@ def match_titles(titles: DataFrame, pages: DataFrame, marker: str = DISAMBIGUATI
     ``abstract`` (first paragraph containing the title, case-sensitive). A
     valid page whose abstract contains ``marker`` becomes invalid; invalid
     pages get a null abstract unless the marker made them invalid.
-    Only the valid pages that some title needs are parsed.
+    ``snapshots`` is the raw fetch log. It is first cut to the URLs some
+    title needs, then reduced to the current page per URL, once; only the
+    valid pages are parsed.
     """
-    needed = pages.join(titles.select("url").distinct(), "url", "left_semi")
-    parsed = page_paragraphs(needed)
+    needed = latest_pages(snapshots.join(titles.select("url").distinct(), "url", "left_semi"))
+    parsed = needed.select("url", "status", "url_valid", "html").mapInArrow(
+        H.paragraph_batches, "url string, status int, url_valid boolean, paragraphs array<string>"
+    )
     judged = (
-        titles.join(needed.select("url", "status", "url_valid"), "url", "left")
-        .join(parsed, "url", "left")
+        titles.join(parsed, "url", "left")
         .withColumn(
             "chosen",
             F.when(

@@ -14,16 +14,18 @@ def film_urls(films: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     return films.select("movie_id", "title", title_url(F.col("title"), prefix).alias("url"))
 
 
-def match_films(films: DataFrame, latest: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def match_films(films: DataFrame, snapshots: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Per film: url, whether its page is valid, and the abstract chosen from it.
 
+    ``snapshots`` is the raw fetch log; each URL's current page is its latest fetch.
+
     The page work runs once per distinct title (films with equal titles share
     a page), and only on pages that some film needs; the result is joined
     back to the films by title.
     """
     urls = film_urls(films, prefix)
     titles = urls.where(F.col("url").isNotNull()).select("title", "url").distinct()
-    judged = P.match_titles(titles, latest)
+    judged = P.match_titles(titles, snapshots)
     return urls.join(judged.drop("url"), "title", "left").select(
         "movie_id", "title", "url",
         F.coalesce(F.col("fetched"), F.lit(False)).alias("fetched"),

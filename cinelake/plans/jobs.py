@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions import cleaning as C
-from cinelake.operators import pages as P
 from cinelake.operators import quality
 from cinelake.plans import enrichment as E
 from cinelake.plans.model import CLEANED_EXPORTS_SQL, STAGED_COLUMNS, FilmModel, clean_exports
@@ -97,8 +96,8 @@ def run_enrichment(spark: SparkSession, folder: str, store: TableStore) -> dict[
     their predecessors together.
     """
     top = store.read(LIVE, "movies_top_1000")
-    latest = P.latest_pages(tables.page_snapshots(spark, folder))
-    matched = E.match_films(F.broadcast(top.select("movie_id", "title")), latest)
+    snapshots = tables.page_snapshots(spark, folder)
+    matched = E.match_films(F.broadcast(top.select("movie_id", "title")), snapshots)
     staged = store.publish(STAGING, {"wiki": E.staging_wiki(matched)})
     wiki_staged = staged["wiki"]
     return store.publish(

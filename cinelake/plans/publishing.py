@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators import pages as P
 from cinelake.operators import quality
 from cinelake.plans import enrichment as E
 from cinelake.plans.model import FilmModel
@@ -23,8 +22,7 @@ def relational_publish(spark: SparkSession, folder: str, url: str, properties: d
     quality.require_empty(model.primary_key_violations(), "primary key check")
     quality.require_empty(model.foreign_key_violations(), "foreign key check")
     top = model.top
-    matched = E.match_films(F.broadcast(top.select("movie_id", "title")),
-                            P.latest_pages(tables.page_snapshots(spark, folder)))
+    matched = E.match_films(F.broadcast(top.select("movie_id", "title")), tables.page_snapshots(spark, folder))
     wiki = E.wiki_rows(matched)
     jdbc.publish_tables(
         {**model.model_tables(), "movies_top_1000": E.fill_top(top, wiki), "wiki": wiki}, url, properties

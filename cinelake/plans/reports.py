@@ -465,7 +465,7 @@ def fetch_status_summary(spark: SparkSession, folder: str) -> DataFrame:
 def _top_matched(spark: SparkSession, folder: str) -> tuple[FilmModel, DataFrame]:
     model = _model(spark, folder)
     top = F.broadcast(model.top.select("movie_id", "title"))
-    return model, E.match_films(top, _latest(spark, folder))
+    return model, E.match_films(top, tables.page_snapshots(spark, folder))
 
 
 def film_abstract_match(spark: SparkSession, folder: str) -> DataFrame:
@@ -491,7 +491,7 @@ def enrichment_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _pages_all(model: FilmModel, spark: SparkSession, folder: str) -> DataFrame:
-    matched = E.match_films(model.movies.select("movie_id", "title"), _latest(spark, folder))
+    matched = E.match_films(model.movies.select("movie_id", "title"), tables.page_snapshots(spark, folder))
     return E.wiki_rows(matched)
 
 

@@ -39,7 +39,7 @@ def test_golden_pages(spark):
         (u("Twin"), 200, "<p>Twin may also refer to:</p>", T0 + dt.timedelta(2)),
         (u("Twin"), None, None, T0),
     ])
-    matched = E.match_films(films, P.latest_pages(snaps))
+    matched = E.match_films(films, snaps)
     staged = {r["movie_id"]: (r["url_valid"], r["abstract"]) for r in E.staging_wiki(matched).collect()}
     assert staged == {
         1: (True, "Blue Harbor is a film & a play."), 2: (True, None), 3: (False, "Echo may refer to:"),
