@@ -213,10 +213,11 @@ def doc_batches(batches, row_tag: str = "doc"):
     for batch in batches:
         cols = batch.to_pydict()
         for path, action, content in zip(cols["path"], cols["action"], cols["content"]):
+            doc_no = 0  # counts docs within the landing file, across its XML members
             for name, opener, _ in _open_members(path, action, content):
                 if not name.endswith(".xml"):
                     continue
-                rows, doc_no = [], 0
+                rows = []
                 with opener() as raw:
                     for _, elem in ElementTree.iterparse(raw, events=("end",)):
                         if elem.tag != row_tag:

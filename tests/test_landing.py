@@ -98,6 +98,15 @@ def test_xml_docs(spark):
       + [(p, 3, " Spaced ", None, None) for p in ("d/abstracts.xml.gz", "d/other.xml")])
 
 
+def test_doc_numbers_run_across_members(spark):
+    # Made-up archive with two XML members.
+    one = b"<feed><doc><title>A</title></doc></feed>"
+    two = b"<feed><doc><title>B</title></doc><doc><title>C</title></doc></feed>"
+    files = _files(spark, [("z/abstracts.zip", _zip([("a.xml", one), ("b.xml", two)]))])
+    got = sorted((r["doc_no"], r["title"]) for r in landing.abstract_docs(files).collect())
+    assert got == [(1, "A"), (2, "B"), (3, "C")]
+
+
 def test_film_rows_match_python_csv(spark, sf001):
     con = duck(sf001)
     stored = con.execute("SELECT path, content FROM landing_files").fetchall()
