@@ -35,3 +35,28 @@ def test_scans_are_pruned(spark, sf001):
     assert "overview" not in plan and "landed_at" not in plan
     pages = _plan(reports.dump_by_url(spark, sf001))
     assert "links" not in pages
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from compare import rows_of_spark
+
+    results = []
+    for parts in ("3", "11"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        spark.conf.set("cinelake.singleTaskRows", "0")
+        try:
+            results.append([
+                rows_of_spark(reports.movies_table(spark, sf001)),
+                rows_of_spark(reports.company_combination_lookup(spark, sf001)),
+                rows_of_spark(reports.release_year_forward_fill(spark, sf001)),
+            ])
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+            spark.conf.unset("cinelake.singleTaskRows")
+    assert results[0] == results[1]
+    spark.conf.set("cinelake.singleTaskRows", "0")
+    try:
+        partitioned = rows_of_spark(reports.genre_combination_lookup(spark, sf001))
+    finally:
+        spark.conf.unset("cinelake.singleTaskRows")
+    assert partitioned == rows_of_spark(reports.genre_combination_lookup(spark, sf001))
