@@ -20,4 +20,13 @@ Sub-packages:
 * ``streaming`` - Structured Streaming versions of the ingest jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run inside tasks (the literal parser, the HTML and archive
+# readers) are shipped with their code, so Python workers need not be able
+# to import this package themselves.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "operators", "plans", "sinks", "sources", "streaming"]
