@@ -72,6 +72,14 @@ class TableStore:
             raise KeyError(f"no committed table {namespace}.{name} under {self.root}")
         return self.spark.read.parquet(paths[name])
 
+    def register_views(self, namespace: str, prefix: str = "") -> list[str]:
+        """Register every current table of ``namespace`` as a temporary view for ``spark.sql``."""
+        names = []
+        for name, path in sorted(self.current_paths(namespace).items()):
+            self.spark.read.parquet(path).createOrReplaceTempView(prefix + name)
+            names.append(prefix + name)
+        return names
+
     def publish(
         self,
         namespace: str,

@@ -25,7 +25,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf001() -> str:
-    return f"{data_root()}/sf0.01"
+    return f"{data_root()}/" + os.environ.get("TEST_SF", "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -35,6 +35,13 @@ def test_full_refresh_rerun_is_identical(spark, sf0001, scratch_dir):
     top = store.read("live", "movies_top_1000").collect()
     assert any(r["url"] is not None for r in top)
     assert store.has("staging", "wiki") and store.has("staging", "genres_combinations")
+    views = store.register_views("live", prefix="live_")
+    assert "live_movies" in views
+    navigated = spark.sql("""
+        SELECT m.movie_id, g.genres_name FROM live_movies m
+        JOIN live_genres_combinations b ON m.genres_combinations_id = b.genres_combinations_id
+        JOIN live_genres g ON g.genres_id = b.genres_id""")
+    assert navigated.count() > 0
 
 
 def test_failed_model_keeps_previous_tables(spark, sf0001, odd, scratch_dir):
