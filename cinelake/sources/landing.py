@@ -39,22 +39,36 @@ class LandingRejected(RuntimeError):
     """A landing file has a suffix the ingest does not know; nothing is read."""
 
 
-def catalog(files: DataFrame) -> DataFrame:
-    """(path, name, extension, action) per landing file, from the path alone.
+def _name(path):
+    return F.regexp_extract(path, r"([^/]*)$", 1)
 
-    ``action`` is unzip (zip), gunzip (gz), read (csv, xml), skip (txt) or
-    reject; suffixes are compared case-sensitively.
-    """
-    name = F.regexp_extract("path", r"([^/]*)$", 1)
-    extension = F.when(name.contains("."), F.regexp_extract(name, r"\.([^.]*)$", 1)).otherwise(F.lit(""))
-    action = (
+
+def _extension(path):
+    name = _name(path)
+    return F.when(name.contains("."), F.regexp_extract(name, r"\.([^.]*)$", 1)).otherwise(F.lit(""))
+
+
+def _action(path):
+    extension = _extension(path)
+    return (
         F.when(extension == "zip", "unzip")
         .when(extension == "gz", "gunzip")
         .when(extension.isin("csv", "xml"), "read")
         .when(extension == "txt", "skip")
         .otherwise("reject")
     )
-    return files.select("path", name.alias("name"), extension.alias("extension"), action.alias("action"))
+
+
+def catalog(files: DataFrame) -> DataFrame:
+    """(path, name, extension, action) per landing file, from the path alone.
+
+    ``action`` is unzip (zip), gunzip (gz), read (csv, xml), skip (txt) or
+    reject; suffixes are compared case-sensitively.
+    """
+    path = F.col("path")
+    return files.select(
+        "path", _name(path).alias("name"), _extension(path).alias("extension"), _action(path).alias("action")
+    )
 
 
 def require_no_rejects(cat: DataFrame) -> None:
@@ -73,8 +87,8 @@ def checked_catalog(files: DataFrame) -> DataFrame:
 
 
 def _with_actions(files: DataFrame) -> DataFrame:
-    cat = catalog(files).select("path", "action")
-    return files.select("path", "content").join(cat, "path").where(
+    """Files to open, with their action; a row-local step, so file bytes never shuffle."""
+    return files.select("path", "content", _action(F.col("path")).alias("action")).where(
         F.col("action").isin("unzip", "gunzip", "read")
     )
 
