@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cinelake.functions import cleaning as C
 from cinelake.operators import quality
 from cinelake.plans import enrichment as E
-from cinelake.plans.model import CLEANED_EXPORTS_SQL, STAGED_COLUMNS, FilmModel, clean_exports
+from cinelake.plans.model import CLEANED_EXPORTS_SQL, FilmModel, StagedFilmModel, clean_exports
 from cinelake.sinks.publish import TableStore
 from cinelake.sources import tables
 
@@ -63,8 +63,12 @@ def run_model(spark: SparkSession, store: TableStore) -> dict[str, DataFrame]:
     fails here), then the dimensions, bridges and top table; primary and
     foreign keys are checked on the written copies before the one commit.
     """
-    staged = store.read(STAGING, "movies").select(*STAGED_COLUMNS)
-    model = FilmModel(spark, staged)
+    staging = {
+        name: store.read(STAGING, name)
+        for name in ("movies", "genres", "production_companies", "genres_combinations",
+                     "production_companies_combinations")
+    }
+    model = StagedFilmModel(spark, staging)
 
     def check(written: dict[str, DataFrame]) -> None:
         # Writing movies already failed on a repeated movie_id; the check covers the rest.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions import cleaning as C
 from cinelake.operators import nested, quality
-from cinelake.operators.ranking import top_k
+from cinelake.operators.ranking import ordinal_within, top_k
 from cinelake.sources import tables
 
 MOVIE_COLUMNS = (
@@ -111,11 +111,14 @@ def film_rows(staged: DataFrame) -> DataFrame:
     )
 
 
-def with_combinations(films: DataFrame, model: DataFrame) -> DataFrame:
-    """Films with their two combination ids (left joins on the exact list text)."""
+def with_combinations(films: DataFrame, lookups) -> DataFrame:
+    """Films with their two combination ids (left joins on the exact list text).
+
+    ``lookups`` maps a list column name to its (text, combination id) lookup.
+    """
     out = films
     for column in nested.LIST_COLUMNS:
-        out = out.join(nested.lookup(model, column), column, "left")
+        out = out.join(lookups(column), column, "left")
     return out.select(
         "movie_id", "title", "budget", "revenue",
         C.budget_revenue_ratio(F.col("budget"), F.col("revenue")).alias("budget_revenue_ratio"),
@@ -195,14 +198,12 @@ class FilmModel:
     def film_versions(self) -> DataFrame:
         """Distinct film rows over the nine films-table columns (may repeat a movie_id)."""
         films = film_rows(self.staged).distinct()
-        return with_combinations(films, self.list_model).distinct()
+        return with_combinations(films, self.lookup).distinct()
 
     @cached_property
     def movies(self) -> DataFrame:
         """The films table: one row per movie_id, or an error on conflicting versions."""
-        return unique_versions(film_rows(self.staged).distinct().transform(
-            lambda f: with_combinations(f, self.list_model)
-        ))
+        return unique_versions(with_combinations(film_rows(self.staged).distinct(), self.lookup))
 
     @cached_property
     def top(self) -> DataFrame:
@@ -254,3 +255,43 @@ class FilmModel:
                 "production_companies_combinations_id", "production_companies_id",
                 t["production_companies"], "production_companies_id"),
         ])
+
+
+class StagedFilmModel(FilmModel):
+    """The model built from written staging tables, without parsing the list texts again.
+
+    The staging bridges (list text -> child id, one row per element) hold
+    exactly the texts with at least one element, so numbering their
+    distinct texts gives the combination lookups; the staging dimensions
+    are the dimensions.
+    """
+
+    def __init__(self, spark: SparkSession, staging: dict[str, DataFrame], k: int = TOP_K):
+        super().__init__(spark, staging["movies"].select(*STAGED_COLUMNS), k)
+        self.staging = staging
+
+    @cached_property
+    def numbered(self) -> DataFrame:
+        texts = quality.union_all([
+            self.staging[f"{c}_combinations"].select(F.lit(c).alias("list_column"), F.col(c).alias("text"))
+            for c in nested.LIST_COLUMNS
+        ]).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        return ordinal_within(texts, ["list_column"], ["text"], "combination_id").persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+
+    def lookup(self, column: str) -> DataFrame:
+        return self.numbered.where(F.col("list_column") == column).select(
+            F.col("text").alias(column), F.col("combination_id").alias(f"{column}_combinations_id")
+        )
+
+    def bridge(self, column: str) -> DataFrame:
+        return self.staging[f"{column}_combinations"].join(self.lookup(column), column).select(
+            f"{column}_combinations_id", f"{column}_id"
+        )
+
+    def staged_bridge(self, column: str) -> DataFrame:
+        return self.staging[f"{column}_combinations"]
+
+    def dimension(self, column: str) -> DataFrame:
+        return self.staging[column]

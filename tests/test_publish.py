@@ -53,3 +53,15 @@ def test_failed_model_keeps_previous_tables(spark, sf0001, odd, scratch_dir):
     with pytest.raises(Exception, match="conflicting versions"):
         jobs.run_model(spark, store)
     assert rows_of_spark(store.read("live", "movies")) == before
+
+
+def test_model_from_staging_equals_direct_model(spark, sf001, scratch_dir):
+    from cinelake.plans import reports
+
+    store = TableStore(spark, scratch_dir + "/staged-model")
+    jobs.run_staging(spark, sf001, store)
+    written = jobs.run_model(spark, store)
+    assert rows_of_spark(written["movies"]) == rows_of_spark(reports.movies_table(spark, sf001))
+    assert rows_of_spark(written["genres_combinations"]) == rows_of_spark(reports.genre_combinations(spark, sf001))
+    assert rows_of_spark(written["production_companies"]) == rows_of_spark(reports.company_dimension(spark, sf001))
+    assert rows_of_spark(written["movies_top_1000"]) == rows_of_spark(reports.movies_top_1000(spark, sf001))
