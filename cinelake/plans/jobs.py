@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions import cleaning as C
 from cinelake.operators import quality
+from cinelake.operators.ranking import forward_fill
 from cinelake.plans import enrichment as E
 from cinelake.plans.model import CLEANED_EXPORTS_SQL, FilmModel, StagedFilmModel, clean_exports
 from cinelake.sinks.publish import TableStore
@@ -49,10 +50,31 @@ def quarantined(raw: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def run_staging(spark: SparkSession, folder: str, store: TableStore) -> dict[str, DataFrame]:
-    """Clean every export row and publish the staging tables (replacing earlier ones)."""
+def fill_release_years(staged_rows: DataFrame) -> DataFrame:
+    """Legacy mode: a record without a year takes the nearest earlier record's year in its file.
+
+    Copies of a record (same export_file and line_no) count as one position.
+    """
+    records = staged_rows.select("export_file", "line_no", "year").distinct()
+    filled = forward_fill(records, ["export_file"], "line_no", "year", "filled_year")
+    return (
+        staged_rows.join(filled.select("export_file", "line_no", "filled_year"), ["export_file", "line_no"])
+        .withColumn("year", F.col("filled_year"))
+        .drop("filled_year")
+    )
+
+
+def run_staging(spark: SparkSession, folder: str, store: TableStore,
+                fill_years: bool = False) -> dict[str, DataFrame]:
+    """Clean every export row and publish the staging tables (replacing earlier ones).
+
+    With ``fill_years`` the legacy forward fill of missing release years is applied.
+    """
     raw = tables.film_exports(spark, folder)
-    model = FilmModel(spark, clean_exports(raw, ("export_file", "line_no")))
+    staged = clean_exports(raw, ("export_file", "line_no"))
+    if fill_years:
+        staged = fill_release_years(staged)
+    model = FilmModel(spark, staged)
     return store.publish(STAGING, staging_tables(model, raw))
 
 

@@ -13,6 +13,7 @@ from cinelake.operators import quality
 from cinelake.plans import enrichment as E
 from cinelake.plans.model import FilmModel
 from cinelake.sinks import jdbc
+from cinelake.sinks.publish import TableStore
 from cinelake.sources import fetch, tables
 
 
@@ -31,7 +32,14 @@ def relational_publish(spark: SparkSession, folder: str, url: str, properties: d
 
 
 def page_fetch_live(spark: SparkSession, folder: str, transport: fetch.Transport = fetch.urllib_transport,
-                    **options) -> DataFrame:
-    """Fetch the article page of every top film over HTTP; returns the new fetch-log rows."""
+                    store: TableStore | None = None, **options) -> DataFrame:
+    """Fetch the article page of every top film over HTTP and store the responses.
+
+    The responses are written and committed as a new fetch log (namespace
+    ``fetch``) before anything reads them, because task retries repeat
+    requests; the committed rows are returned.
+    """
     top = FilmModel.from_folder(spark, folder).top
-    return fetch.fetch_pages(E.film_urls(top), transport, **options)
+    fetched = fetch.fetch_pages(E.film_urls(top), transport, **options)
+    store = store or TableStore.for_input(spark, folder)
+    return store.publish("fetch", {"page_snapshots": fetched})["page_snapshots"]

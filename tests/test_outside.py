@@ -12,7 +12,7 @@ def test_declared_column_types(spark, sf0001):
     )
 
 
-def test_live_fetch_with_stub_transport(spark, sf0001):
+def test_live_fetch_with_stub_transport(spark, sf0001, scratch_dir):
     calls = []
 
     # A made-up transport: first call per URL fails with 503, then answers 200; one URL never answers.
@@ -24,7 +24,11 @@ def test_live_fetch_with_stub_transport(spark, sf0001):
             return 503, "busy"
         return 200, f"<p>{url}</p>"
 
-    rows = publishing.page_fetch_live(spark, sf0001, stub, retries=2, backoff=0.0, per_task_rate=0).collect()
+    from cinelake.sinks.publish import TableStore
+
+    store = TableStore(spark, scratch_dir + "/fetch")
+    rows = publishing.page_fetch_live(spark, sf0001, stub, store=store, retries=2, backoff=0.0, per_task_rate=0).collect()
+    assert store.read("fetch", "page_snapshots").count() == len(rows)
     top_urls = {r["url"] for r in reports.title_urls(spark, sf0001).join(
         reports.movies_top_1000(spark, sf0001).select("movie_id"), "movie_id").collect() if r["url"]}
     assert {r["url"] for r in rows} == top_urls

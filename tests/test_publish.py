@@ -65,3 +65,19 @@ def test_model_from_staging_equals_direct_model(spark, sf001, scratch_dir):
     assert rows_of_spark(written["genres_combinations"]) == rows_of_spark(reports.genre_combinations(spark, sf001))
     assert rows_of_spark(written["production_companies"]) == rows_of_spark(reports.company_dimension(spark, sf001))
     assert rows_of_spark(written["movies_top_1000"]) == rows_of_spark(reports.movies_top_1000(spark, sf001))
+
+
+def test_staging_with_year_fill(spark, sf001, scratch_dir):
+    from collections import Counter
+
+    from cinelake.plans import reports
+    from cinelake.plans.model import CLEANED_EXPORTS_SQL
+    from compare import duck
+
+    store = TableStore(spark, scratch_dir + "/filled")
+    staged = jobs.run_staging(spark, sf001, store, fill_years=True)["movies"]
+    got = Counter((r["id"], r["title"], r["year"]) for r in staged.collect())
+    want = Counter(duck(sf001).execute(f"""
+        SELECT c.id, c.title, f.filled_year FROM ({CLEANED_EXPORTS_SQL}) AS c
+        JOIN ({reports.RELEASE_YEAR_FORWARD_FILL_SQL}) AS f USING (export_file, line_no)""").fetchall())
+    assert got == want
