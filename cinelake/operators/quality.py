@@ -13,10 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PK_REPORT = "table_name string, key_value string, rows bigint"
-FK_REPORT = "table_name string, combination_id bigint, child_id int"
-
-
 class KeyViolation(RuntimeError):
     """Raised when a key check finds violations; nothing has been published."""
 

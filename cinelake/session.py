@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Session settings this engine relies on: adaptive execution (coalescing and
@@ -62,8 +60,3 @@ def warehouse_dir(spark: SparkSession) -> str:
     if own:
         return own.rstrip("/")
     return _conf(spark, "spark.sql.warehouse.dir").rstrip("/") + "/cinelake"
-
-
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder name under the warehouse for one run of one job."""
-    return f"{warehouse_dir(spark)}/_runs/{purpose}-{uuid.uuid4().hex[:12]}"

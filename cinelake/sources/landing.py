@@ -251,6 +251,13 @@ def abstract_docs(files: DataFrame) -> DataFrame:
     return _with_actions(files).mapInArrow(doc_batches, DOC_SCHEMA)
 
 
+def relative_path(path_col, folder: str):
+    """``path_col`` (a URI such as ``file:/a/b/x.zip``) relative to ``folder``."""
+    base = folder.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"
+    quoted = "".join(ch if ch.isalnum() or ch in "/_-" else "\\" + ch for ch in base)
+    return F.regexp_extract(path_col, "^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?/*" + quoted + "(.*)$", 1)
+
+
 def read_landing_folder(spark, folder: str) -> DataFrame:
     """The files under ``folder`` (any depth) as landing rows: relative path, time, length, bytes.
 
@@ -258,12 +265,7 @@ def read_landing_folder(spark, folder: str) -> DataFrame:
     tasks; ``content`` is read only by the steps that select it.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    base = folder.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"
-    relative = F.regexp_extract("path", "^(?:[a-z]+:)?/*" + _quote(base) + "(.*)$", 1)
     return files.select(
-        relative.alias("path"), F.col("modificationTime").alias("modification_time"), "length", "content"
+        relative_path(F.col("path"), folder).alias("path"),
+        F.col("modificationTime").alias("modification_time"), "length", "content",
     )
-
-
-def _quote(text: str) -> str:
-    return "".join(ch if ch.isalnum() or ch in "/_-" else "\\" + ch for ch in text)

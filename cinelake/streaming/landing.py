@@ -19,17 +19,12 @@ def read_landing_stream(spark: SparkSession, folder: str, files_per_batch: int =
         .option("maxFilesPerTrigger", files_per_batch)
         .load(folder)
     )
-    base = folder.rstrip("/") + "/"
-    relative = F.regexp_extract("path", "^(?:file:)?/*" + _escape(base.lstrip("/")) + "(.*)$", 1)
     return stream.select(
-        relative.alias("path"), F.col("modificationTime").alias("modification_time"), "length", "content"
+        landing.relative_path(F.col("path"), folder).alias("path"),
+        F.col("modificationTime").alias("modification_time"), "length", "content",
     )
 
 
-def _escape(text: str) -> str:
-    return "".join("\\" + ch if not ch.isalnum() and ch not in "/_-" else ch for ch in text)
-
-
 def _reader(sink: str):
     def read_batch(files: DataFrame, batch_id: int) -> None:
         landing.require_no_rejects(landing.catalog(files))

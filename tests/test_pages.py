@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from cinelake.functions.html import paragraphs
 from cinelake.functions.urls import DEFAULT_PREFIX
 from cinelake.operators import pages as P
