@@ -323,6 +323,41 @@ def unused_combinations(spark: SparkSession, folder: str) -> DataFrame:
     return quality.union_all(frames)
 
 
+def list_cell_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per list column and kind of cell: distinct texts and the rows holding them.
+
+    Kinds: 'elements' (a list with at least one dict element), 'empty' (a
+    list without dict elements, such as '[]'), 'not_a_list' (a literal that
+    is no list) and 'reject' (not a literal). Shows how much of the list
+    data reaches the model.
+    """
+    parsed = _model(spark, folder).parsed
+    kind = (
+        F.when(~F.col("is_literal"), "reject")
+        .when(F.col("items").isNull(), "not_a_list")
+        .when(F.size("items") == 0, "empty")
+        .otherwise("elements")
+    )
+    return parsed.groupBy("list_column", kind.alias("kind")).agg(
+        F.count("*").alias("texts"), F.sum("records").alias("rows")
+    )
+
+
+def abstract_source_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Films with both a page abstract and a dump abstract, and whether the two texts are equal."""
+    model = _model(spark, folder)
+    pages = _pages_all(model, spark, folder).where(F.col("abstract").isNotNull()).select(
+        "movie_id", "url", F.col("abstract").alias("page_abstract")
+    )
+    dump = E.dump_abstracts(model.movies.select("movie_id", "title"), tables.abstract_dump(spark, folder)).where(
+        F.col("abstract").isNotNull() & (F.col("abstract") != "")
+    ).select("movie_id", F.col("abstract").alias("dump_abstract"))
+    return pages.join(dump, "movie_id").select(
+        "movie_id", "url", "page_abstract", "dump_abstract",
+        (F.col("page_abstract") == F.col("dump_abstract")).alias("same_text"),
+    )
+
+
 # Export records ------------------------------------------------------------------
 
 def _staged_with_source(spark: SparkSession, folder: str) -> DataFrame:

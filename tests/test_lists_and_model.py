@@ -143,3 +143,14 @@ def test_normalise_any_list_column(spark):
         ("[{'id': 1, 'name': 'Art'}, {'id': 3, 'name': 'Noir'}]", 1), ("[{'id': 3, 'name': 'Noir'}]", 2)]
     assert sorted(tuple(r) for r in bridge.collect()) == [(1, 1), (1, 3), (2, 3)]
     assert sorted(tuple(r) for r in dim.collect()) == [(1, "Art"), (3, "Noir")]
+
+
+def test_list_cell_profile(spark, sf001, brute):
+    expected = Counter()
+    for col in LISTS:
+        for t, (ok, items) in brute.parsed[col].items():
+            kind = "reject" if not ok else "not_a_list" if items is None else "empty" if not items else "elements"
+            expected[(col, kind, "texts")] += 1
+            expected[(col, kind, "rows")] += brute.records[col][t]
+    rows = [(c, k, expected[(c, k, "texts")], expected[(c, k, "rows")]) for (c, k, m) in expected if m == "texts"]
+    check(reports.list_cell_profile(spark, sf001), rows)

@@ -96,3 +96,12 @@ def test_dump_title_label_removed(spark):
     )
     got = sorted(tuple(r) for r in P.dump_by_url(dump).collect())
     assert got == [("u1", 1, "Echo", "First."), ("u2", 3, "Plain", "")]
+
+
+def test_abstract_source_agreement(spark, sf001):
+    pages = {r["movie_id"]: r for r in reports.film_pages_all(spark, sf001).collect() if r["abstract"] is not None}
+    dump = {r["movie_id"]: r["abstract"] for r in reports.film_abstracts_from_dump(spark, sf001).collect() if r["abstract"]}
+    want = {m: (pages[m]["url"], pages[m]["abstract"], dump[m], pages[m]["abstract"] == dump[m]) for m in pages.keys() & dump.keys()}
+    got = {r["movie_id"]: (r["url"], r["page_abstract"], r["dump_abstract"], r["same_text"])
+           for r in reports.abstract_source_agreement(spark, sf001).collect()}
+    assert got == want
