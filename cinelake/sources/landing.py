@@ -33,6 +33,7 @@ FILM_ROW_SCHEMA = (
 )
 DOC_SCHEMA = "source_path string, doc_no bigint, title string, url string, abstract string"
 BATCH_ROWS = 8192
+CSV_FIELD_LIMIT = 2**31 - 1
 
 
 class LandingRejected(RuntimeError):
@@ -150,6 +151,8 @@ def read_film_csv(text_stream):
     Quoted fields may span lines and a doubled quote is one quote; a short
     record gets None for missing fields and an empty unquoted field is None.
     """
+    # Long free-text fields (plot overviews) can exceed the csv module's default field limit.
+    csv.field_size_limit(CSV_FIELD_LIMIT)
     reader = csv.reader(text_stream, quoting=csv.QUOTE_NOTNULL, strict=False)
     header = next(reader, None)
     if header is None:
@@ -233,12 +236,17 @@ def doc_batches(batches, row_tag: str = "doc"):
                     continue
                 rows = []
                 with opener() as raw:
-                    for _, elem in ElementTree.iterparse(raw, events=("end",)):
-                        if elem.tag != row_tag:
+                    root = None
+                    for event, elem in ElementTree.iterparse(raw, events=("start", "end")):
+                        if root is None:
+                            root = elem
+                        if event != "end" or elem.tag != row_tag:
                             continue
                         doc_no += 1
                         rows.append((path, doc_no, *[_child_text(elem, t) for t in DOC_FIELDS]))
+                        # Drop finished docs so memory stays flat over a large dump.
                         elem.clear()
+                        root.clear()
                         if len(rows) >= BATCH_ROWS:
                             yield _doc_batch(rows)
                             rows = []

@@ -98,6 +98,14 @@ def test_xml_docs(spark):
       + [(p, 3, " Spaced ", None, None) for p in ("d/abstracts.xml.gz", "d/other.xml")])
 
 
+def test_very_long_fields(spark):
+    # Made-up CSV whose overview field is longer than the csv module's default limit.
+    long_text = "x" * 300_000
+    data = f'id,title,overview\n1,"Long","{long_text}"\n2,Short,y\n'.encode()
+    rows = sorted(tuple(r)[2:5] for r in landing.film_rows(_files(spark, [("l/movies_metadata.csv", data)])).collect())
+    assert rows == [(1, "1", "Long"), (2, "2", "Short")]
+
+
 def test_doc_numbers_run_across_members(spark):
     # Made-up archive with two XML members.
     one = b"<feed><doc><title>A</title></doc></feed>"
