@@ -110,8 +110,12 @@ def paragraphs(html: str | None) -> list[str] | None:
     if html is None:
         return None
     collector = _ParagraphCollector()
-    collector.feed(html)
-    collector.close()
+    try:
+        collector.feed(html)
+        collector.close()
+    except Exception:
+        # A tokenizer failure on broken markup keeps the paragraphs read up to it.
+        collector._close_paragraph()
     return collector.paragraphs
 
 
