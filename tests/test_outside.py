@@ -37,3 +37,11 @@ def test_live_fetch_with_stub_transport(spark, sf0001, scratch_dir):
             assert r["status"] is None and r["html"] is None
         else:
             assert r["status"] == 200 and r["html"] == f"<p>{r['url']}</p>"
+
+
+def test_command_line(spark, sf0001, scratch_dir):
+    from cinelake import cli
+
+    assert {"full_refresh", "movies_table", "landing_ingest", "genre_film_counts"} <= set(cli.available())
+    assert cli.main(["yearly_profile", sf0001, "--output", scratch_dir + "/out"]) == 0
+    assert spark.read.parquet(scratch_dir + "/out").count() == reports.yearly_profile(spark, sf0001).count()
