@@ -1,6 +1,6 @@
 """Command line: run one job or report over a table folder.
 
-    spark-submit cinelake/cli.py full_refresh /data/catalog
+    python -m cinelake.cli full_refresh /data/catalog
     python -m cinelake.cli genre_film_counts /data/catalog --output /data/reports/genres
 
 Without ``--output`` the first rows are printed; with it the result is
