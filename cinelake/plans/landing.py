@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,10 +40,14 @@ def landing_abstract_docs(spark: SparkSession, folder: str) -> DataFrame:
 def run_landing_ingest(spark: SparkSession, files: DataFrame, store: TableStore) -> DataFrame:
     """Catalog (failing on unknown suffixes), unpack, read and clean; publish the staging tables."""
     landing.require_no_rejects(landing.catalog(files))
-    rows = landing.film_rows(files)
+    # An archive is read by one task; spreading its rows keeps a huge landing file
+    # from holding every later step on that task. The rows feed every staging table,
+    # so the archives are read once (a lost executor re-reads them deterministically).
+    rows = landing.film_rows(files).repartition("source_path", "record_no").persist(StorageLevel.MEMORY_AND_DISK)
     staged = clean_exports(rows, ("source_path", "record_no"))
     model = FilmModel(spark, staged)
-    written = store.publish(STAGING, staging_tables(model, rows.withColumn("export_file", F.col("source_path")).withColumn("line_no", F.col("record_no"))) | {"landing_rows": staged})
+    as_exports = rows.withColumn("export_file", F.col("source_path")).withColumn("line_no", F.col("record_no"))
+    written = store.publish(STAGING, staging_tables(model, as_exports) | {"landing_rows": staged})
     return written["landing_rows"]
 
 
