@@ -75,7 +75,10 @@ def run_staging(spark: SparkSession, folder: str, store: TableStore,
     if fill_years:
         staged = fill_release_years(staged)
     model = FilmModel(spark, staged)
-    return store.publish(STAGING, staging_tables(model, raw))
+    try:
+        return store.publish(STAGING, staging_tables(model, raw))
+    finally:
+        model.release()
 
 
 def run_model(spark: SparkSession, store: TableStore) -> dict[str, DataFrame]:
@@ -100,6 +103,13 @@ def run_model(spark: SparkSession, store: TableStore) -> dict[str, DataFrame]:
     def top(written: dict[str, DataFrame]) -> DataFrame:
         return FilmModel.top_of(written["movies"], model.k)
 
+    try:
+        return _publish_model(store, model, check, top)
+    finally:
+        model.release()
+
+
+def _publish_model(store, model, check, top) -> dict[str, DataFrame]:
     return store.publish(
         LIVE,
         {

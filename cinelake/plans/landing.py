@@ -47,7 +47,11 @@ def run_landing_ingest(spark: SparkSession, files: DataFrame, store: TableStore)
     staged = clean_exports(rows, ("source_path", "record_no"))
     model = FilmModel(spark, staged)
     as_exports = rows.withColumn("export_file", F.col("source_path")).withColumn("line_no", F.col("record_no"))
-    written = store.publish(STAGING, staging_tables(model, as_exports) | {"landing_rows": staged})
+    try:
+        written = store.publish(STAGING, staging_tables(model, as_exports) | {"landing_rows": staged})
+    finally:
+        model.release()
+        rows.unpersist()
     return written["landing_rows"]
 
 

@@ -219,6 +219,13 @@ class FilmModel:
             F.lit(None).cast("string").alias("abstract"),
         )
 
+    def release(self) -> None:
+        """Drop the cached pieces this model persisted (after its tables are written)."""
+        for name in ("parsed", "list_model", "numbered", "_texts"):
+            cached = self.__dict__.get(name)
+            if cached is not None:
+                cached.unpersist()
+
     # Checks ------------------------------------------------------------------
     def model_tables(self, movies: DataFrame | None = None) -> dict[str, DataFrame]:
         return {
@@ -276,6 +283,7 @@ class StagedFilmModel(FilmModel):
             self.staging[f"{c}_combinations"].select(F.lit(c).alias("list_column"), F.col(c).alias("text"))
             for c in nested.LIST_COLUMNS
         ]).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        self._texts = texts
         return ordinal_within(texts, ["list_column"], ["text"], "combination_id").persist(
             StorageLevel.MEMORY_AND_DISK
         )
