@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import decontamination, language_id
+from cinelake.llm import decontamination, language_id, near_duplicates
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,3 +24,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.fit(docs.where(~out))
     found = language_id.with_language(docs.select("doc_id", "text"), model)
     return found.select("doc_id", out.alias("held_out"), F.col("language.lang").alias("lang_pred"), F.col("language.score").alias("score"))
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of each document, by shingles of four words."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), words=4)
