@@ -93,3 +93,9 @@ class SpanHasher:
         """Hash of each span, equal for equal bytes wherever they stand."""
         self._grow(len(prefixes))
         return mix((prefixes[ends] - prefixes[starts]) * self.inverse[starts])
+
+
+def ragged_take(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs ``flat[start : start + size]`` one after another."""
+    ends = np.cumsum(sizes)
+    return flat[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import decontamination, language_id, near_duplicates
+from cinelake.llm import bpe, decontamination, language_id, near_duplicates, token_files
+from cinelake.session import checkpoint_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +33,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of each document, by shingles of four words."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), words=4)
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of the byte-level token ids of each document and of the text decoded from them."""
+    coded = bpe.encode_and_decode(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return coded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the word-level token ids of all documents to shards and report what the shards hold."""
+    path = f"{checkpoint_dir(spark)}/token-shards-{uuid.uuid4().hex}"
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_shards(_table(spark, folder, "documents"), tokenizer, 2, path)
+    return token_files.read_documents(spark, path)
