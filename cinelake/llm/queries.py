@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import bpe, decontamination, language_id, near_duplicates, token_files
+from cinelake.llm import bpe, decontamination, language_id, near_duplicates, token_files, vector_duplicates
 from cinelake.session import checkpoint_dir
 
 
@@ -47,3 +47,8 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_files.write_shards(_table(spark, folder, "documents"), tokenizer, 2, path)
     return token_files.read_documents(spark, path)
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of each vector of ``embeddings``."""
+    return vector_duplicates.similar_vectors(_table(spark, folder, "embeddings"))
