@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import bpe, decontamination, language_id, near_duplicates, token_files, vector_duplicates
+from cinelake.llm import bpe, decontamination, language_id, near_duplicates, personal_data, token_files, vector_duplicates
 from cinelake.session import checkpoint_dir
 
 
@@ -52,3 +52,17 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of each vector of ``embeddings``."""
     return vector_duplicates.similar_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts and a digest of the pattern matches, and all spans."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.with_personal_data(docs, personal_data.fit(docs)).select("doc_id", F.col("personal.spans").alias("spans"))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    sure = F.filter("spans", lambda x: ~x["tagged"])
+    kinds = F.transform(sure, lambda x: x["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(sure), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
