@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import bpe, decontamination, language_id, near_duplicates, personal_data, token_files, vector_duplicates
+from cinelake.llm import bpe, decontamination, language_id, language_model, near_duplicates, personal_data, token_files, vector_duplicates
 from cinelake.session import checkpoint_dir
 
 
@@ -66,3 +66,10 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     kinds = F.transform(sure, lambda x: x["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(sure), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-likelihood of each document; a tenth of the ids is kept out of training."""
+    out = language_id.held_out(F.col("doc_id"), 10, 0)
+    scored = language_model.score_texts(_table(spark, folder, "documents"), ~out)
+    return scored.select("doc_id", out.alias("held_out"), *scored.columns[1:])
