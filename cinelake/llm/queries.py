@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import bpe, decontamination, language_id, language_model, near_duplicates, personal_data, token_files, vector_duplicates
+from cinelake.llm import bpe, decontamination, language_id, language_model, near_duplicates, personal_data, repeated_text, token_files, vector_duplicates
 from cinelake.session import checkpoint_dir
 
 
@@ -73,3 +73,9 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     out = language_id.held_out(F.col("doc_id"), 10, 0)
     scored = language_model.score_texts(_table(spark, folder, "documents"), ~out)
     return scored.select("doc_id", out.alias("held_out"), *scored.columns[1:])
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats an earlier one, and a digest of what is left."""
+    left = repeated_text.without_repeats(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
