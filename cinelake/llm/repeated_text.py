@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cinelake.llm.arrays import SpanHasher, text_slices, utf8
+from cinelake.llm.arrays import SpanHasher, mix, text_slices, utf8
 from cinelake.session import checkpoint_dir
 
 LENGTH = 50
@@ -67,7 +67,8 @@ class SuffixSorter:
 
     def compare(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The sign of each comparison; suffixes with equal hashes are compared byte by byte as well."""
-        low, high = np.zeros(len(a), np.int64), np.full(len(a), LENGTH)
+        whole = self.hasher.spans(self.sums, a, a + LENGTH) == self.hasher.spans(self.sums, b, b + LENGTH)
+        low, high = np.where(whole, LENGTH, 0), np.full(len(a), LENGTH)
         while (low < high).any():
             middle = (low + high + 1) // 2
             same = self.hasher.spans(self.sums, a, a + middle) == self.hasher.spans(self.sums, b, b + middle)
@@ -86,7 +87,7 @@ class SuffixSorter:
     def sort(self, suffixes: np.ndarray, groups: np.ndarray) -> np.ndarray:
         """The order that sorts each group, by merging neighbouring blocks of growing width."""
         order, size = np.arange(len(suffixes)), len(suffixes)
-        starts = np.flatnonzero(np.diff(groups, prepend=groups[:1] - 1))
+        starts = np.flatnonzero(np.diff(groups, prepend=groups[:1] - np.uint64(1)))
         ends = np.append(starts[1:], size)
         first, last = np.repeat(starts, ends - starts), np.repeat(ends, ends - starts)
         width = 1
@@ -111,7 +112,8 @@ class SuffixSorter:
 def _repeats(runs: list[bytes], anchors: np.ndarray, docs: np.ndarray, offsets: np.ndarray, hasher: SpanHasher) -> np.ndarray:
     """For each string of each run, in order, whether an earlier document has it.
 
-    ``offsets`` say where the anchor is in each run. Strings with the same anchor at the same distance form a group.
+    ``offsets`` say where the anchor is in each run. Strings with the same anchor at the same distance, and the same first and
+    last eight bytes, are sorted together.
     """
     data = np.frombuffer(b"".join(runs), np.uint8)
     sizes = np.array([len(x) for x in runs], np.int64)
@@ -119,7 +121,11 @@ def _repeats(runs: list[bytes], anchors: np.ndarray, docs: np.ndarray, offsets:
     of = np.repeat(np.arange(len(runs)), counts)
     inside = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
     suffixes = (np.cumsum(sizes) - sizes)[of] + inside
-    keys = np.unique(anchors, return_inverse=True)[1][of] * 64 + offsets[of] - inside
+    eight = np.zeros(len(data) - 7, np.uint64)
+    for k in range(8):
+        eight = eight << np.uint64(8) | data[k : k + len(eight)]
+    keys = mix((anchors[of] * 64 + offsets[of] - inside).view(np.uint64))
+    keys = mix(mix(keys + eight[suffixes]) + eight[suffixes + LENGTH - 8])
     together = np.argsort(keys, kind="stable")
     sorter = SuffixSorter(data, hasher)
     order = together[sorter.sort(suffixes[together], keys[together])]
