@@ -216,7 +216,7 @@ def score_texts(docs: DataFrame, trained: Column) -> DataFrame:
             grams, of = byte_grams(batch.column("text"))
             size = len(batch)
             sums = [np.bincount(at_row, minlength=size), np.bincount(at_row[hit], minlength=size)]
-            sums += [np.bincount(at_row[hit], base, size), np.bincount(of, model.log10(grams), size)]
+            sums += [np.bincount(x, y, size).astype(float) for x, y in ((at_row[hit], base), (of, model.log10(grams)))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, sums)], ["doc_id", "n_tokens", "n_known", "base", "score"])
 
     def rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,7 +30,8 @@ def principal_basis(vectors: DataFrame, size: int) -> np.ndarray:
     chosen = vectors.where(F.pmod(F.xxhash64("embedding"), F.lit(1_000_000)) < share * 1_000_000).select("embedding")
     rows = [x + [0.0] * (size - len(x)) for x in chosen.toArrow().column(0).to_pylist()]
     matrix = np.array(rows, float).reshape(len(rows), size)
-    matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)
+    matrix /= np.abs(matrix).max(axis=1, keepdims=True, initial=1e-300)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     return np.linalg.eigh(matrix.T @ matrix)[1][:, ::-1]
 
 
