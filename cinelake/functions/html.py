@@ -1,11 +1,8 @@
-"""Paragraph text of HTML pages, following the HTML5 rules that close a ``<p>``.
-
-The standard library's ``html.parser`` tokenises the page (script and style
-bodies stay raw text, character references are decoded). On top of it a
-paragraph ends where an HTML5 tree builder would end it: at ``</p>``, at the
-next ``<p>``, at a block-level start tag, or when an element that was open
-before the paragraph closes. A stray ``</p>`` makes an empty paragraph, as it
-does in a browser.
+"""Paragraph text of HTML pages, as an HTML5 tree builder without scripting would place it.
+
+The standard library's ``html.parser`` tokenises the page and decodes character references. On top of it a stack of open
+elements decides where a paragraph ends: at ``</p>``, at a start tag that closes it, or when a block or table part around
+it ends. A stray ``</p>`` makes an empty paragraph, and a button inside a paragraph may hold paragraphs of its own.
 """
 
 from __future__ import annotations
@@ -14,7 +11,7 @@ from html.parser import HTMLParser
 
 import pyarrow as pa
 
-# Start tags that close an open paragraph (HTML5 "in body" insertion mode).
+# Start tags that close an open paragraph.
 CLOSES_PARAGRAPH = frozenset(
     """address article aside blockquote center details dialog dir div dl fieldset
     figcaption figure footer header hgroup main menu nav ol p search section summary ul
@@ -24,85 +21,102 @@ CLOSES_PARAGRAPH = frozenset(
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
 )
-# Formatting elements: closing one of them inside a paragraph does not end it.
+# Formatting elements: one that ends around a block is taken out from around it.
 FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
-# Raw-text elements whose content is never paragraph text.
-RAW_TEXT = frozenset(["script", "style", "template", "noscript"])
+# Elements whose markup is text; that of the first three is no part of the page's text.
+HIDDEN = frozenset("script style template".split())
+RAW_TEXT = HIDDEN | frozenset("title textarea iframe noembed noframes".split())
+# Table parts, with the parts that each of them ends when it begins.
+TABLE_PARTS = {
+    "td": ("td", "th", "caption"), "th": ("td", "th", "caption"), "tr": ("tr", "caption"),
+    **dict.fromkeys(("tbody", "thead", "tfoot", "caption", "colgroup"), ("tbody", "thead", "tfoot", "caption", "colgroup")),
+}
+# A paragraph outside of these stays open while one inside of them begins or ends.
+SCOPES = frozenset("applet button caption html marquee object table td th".split())
+SPECIAL = CLOSES_PARAGRAPH | SCOPES | frozenset(TABLE_PARTS) | {"body", "head"}
 
 
 class _ParagraphCollector(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.paragraphs: list[str] = []
-        self._stack: list[str] = []
-        self._parts: list[str] | None = None
-        self._p_depth = 0
-        self._raw = 0
-
-    def _close_paragraph(self) -> None:
-        if self._parts is not None:
-            self.paragraphs.append("".join(self._parts))
-            self._parts = None
-            del self._stack[self._p_depth:]
+        self._found: list[list[str]] = []
+        self._stack: list[tuple[str, list[str] | None]] = []
+        self._raw: list[str] = []
+
+    @property
+    def paragraphs(self) -> list[str]:
+        return ["".join(parts) for parts in self._found]
+
+    def _last(self, tags, until=frozenset()) -> int:
+        """Place of the innermost open element among ``tags``, or -1 if one of ``until`` is inside of it or none is open."""
+        for at in reversed(range(len(self._stack))):
+            if self._stack[at][0] in tags:
+                return at
+            if self._stack[at][0] in until:
+                break
+        return -1
+
+    def _end(self, at: int) -> bool:
+        if at >= 0:
+            del self._stack[at:]
+        return at >= 0
+
+    def _open_paragraph(self) -> None:
+        self._found.append([])
+        self._stack.append(("p", self._found[-1]))
 
     def handle_starttag(self, tag, attrs):
         if self._raw:
-            # Markup inside noscript or template content is not part of the document.
-            if tag in RAW_TEXT:
-                self._raw += 1
-                self._stack.append(tag)
+            if tag == self._raw[0] == "template":
+                self._raw.append(tag)
             return
-        if tag in CLOSES_PARAGRAPH and self._parts is not None:
-            self._close_paragraph()
+        if tag in RAW_TEXT:
+            self._raw.append(tag)
+            return
+        if tag in CLOSES_PARAGRAPH:
+            self._end(self._last(("p",), SCOPES))
+        if tag in TABLE_PARTS:
+            table = self._last(("table",))
+            if table < 0:
+                return
+            inside = [k for k in range(table + 1, len(self._stack)) if self._stack[k][0] in TABLE_PARTS[tag]]
+            self._end(inside[0] if inside else -1)
         if tag == "p":
-            self._p_depth = len(self._stack)
-            self._stack.append("p")
-            self._parts = []
-        elif tag in RAW_TEXT:
-            self._raw += 1
-            self._stack.append(tag)
+            self._open_paragraph()
         elif tag not in VOID_ELEMENTS:
-            self._stack.append(tag)
+            self._stack.append((tag, None))
 
     def handle_startendtag(self, tag, attrs):
-        if self._raw:
-            return
-        if tag in CLOSES_PARAGRAPH and self._parts is not None:
-            self._close_paragraph()
-        if tag == "p":
-            self.paragraphs.append("")
+        # The slash has no meaning in HTML.
+        self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        if self._raw and tag not in RAW_TEXT:
-            return
-        if tag == "p":
-            if self._parts is None:
-                self.paragraphs.append("")
+        if self._raw:
+            if tag == self._raw[-1]:
+                self._raw.pop()
+        elif tag == "p":
+            if not self._end(self._last(("p",), SCOPES)):
+                self._open_paragraph()
+                self._stack.pop()
+        elif tag in FORMATTING:
+            at = self._last((tag,), SCOPES)
+            if at >= 0 and any(x in SPECIAL for x, _ in self._stack[at:]):
+                del self._stack[at]
             else:
-                self._close_paragraph()
-            return
-        if tag not in self._stack:
-            return
-        if (
-            self._parts is not None
-            and tag not in FORMATTING
-            and tag in self._stack[: self._p_depth]
-        ):
-            self._close_paragraph()
-        while self._stack:
-            top = self._stack.pop()
-            if top in RAW_TEXT:
-                self._raw -= 1
-            if top == tag:
-                break
+                self._end(at)
+        elif tag in TABLE_PARTS or tag == "table":
+            self._end(self._last((tag,), {"table"}))
+        elif tag in SPECIAL:
+            self._end(self._last((tag,), SCOPES))
+        else:
+            self._end(self._last((tag,), SPECIAL))
 
     def handle_data(self, data):
-        if self._parts is not None and self._raw == 0:
-            self._parts.append(data)
-
-    def close(self):
-        super().close()
-        self._close_paragraph()
+        if self._raw and self._raw[0] in HIDDEN:
+            return
+        for _, parts in self._stack:
+            if parts is not None:
+                parts.append(data)
 
 
 def paragraphs(html: str | None) -> list[str] | None:
@@ -115,7 +129,7 @@ def paragraphs(html: str | None) -> list[str] | None:
         collector.close()
     except Exception:
         # A tokenizer failure on broken markup keeps the paragraphs read up to it.
-        collector._close_paragraph()
+        pass
     return collector.paragraphs
 
 

@@ -4,6 +4,7 @@ import ast
 import urllib.parse
 from decimal import Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -154,11 +155,26 @@ def test_html_paragraphs():
     assert paragraphs("<p>one<!-- <p>hidden</p> --> two</p><style>p{}</style>") == ["one two"]
     assert paragraphs("<p>x</p></p>") == ["x", ""]
     assert paragraphs("<p>  keep  spaces </p>") == ["  keep  spaces "]
-    assert paragraphs("<noscript><p>no</p></noscript><template><p>t</p></template><p>yes</p>") == ["yes"]
+    assert paragraphs("<noscript><p>no</p></noscript><template><p>t</p></template><p>yes</p>") == ["no", "yes"]
     assert paragraphs("<ul><li><p>in item</li></ul><p>after") == ["in item", "after"]
     assert paragraphs(None) is None
 
 
+@pytest.mark.parametrize("page, expected", [
+    ("<span><p>a</span> b</p>", ["a b"]),
+    ("<b><p>one</b> <span>x</span> two</p>", ["one x two"]),
+    ("<table><tr><td><p>a<td>b</table>", ["a"]),
+    ("<title><p>x</title>", []),
+    ("<textarea><p>x</p></textarea>", []),
+    ("<p>a<p/>b", ["a", "b"]),
+    ("<p>a<button><p>b</p></button>c</p>", ["abc", "b"]),
+    ("<noscript><p>n</p></noscript>", ["n"]),
+    ("<div><p>a</div>b", ["a"]),
+])
+def test_paragraphs_of_unusual_pages(page, expected):
+    assert paragraphs(page) == expected
+
+
 def test_urls_match_standard_encoding(spark):
     titles = ["Blue Harbor", "Who Knew?", " Outer ", "Café #1 & Co", "光 Light", "a~b-c.d_e", None, "Double  space"]
     df = spark.createDataFrame([(t,) for t in titles], "title string")
