@@ -88,9 +88,13 @@ def checked_catalog(files: DataFrame) -> DataFrame:
 
 
 def _with_actions(files: DataFrame) -> DataFrame:
-    """Files to open, with their action; a row-local step, so file bytes never shuffle."""
+    """Files to open, with their action; a row-local step, so file bytes never shuffle.
+
+    A rejected file fails the query.
+    """
+    rejected = F.raise_error(F.concat(F.lit("landing files with unknown suffix: "), F.col("path"))).cast("boolean")
     return files.select("path", "content", _action(F.col("path")).alias("action")).where(
-        F.col("action").isin("unzip", "gunzip", "read")
+        F.when(F.col("action") == "reject", rejected).otherwise(F.col("action").isin("unzip", "gunzip", "read"))
     )
 
 

@@ -67,6 +67,10 @@ def test_members_and_catalog(spark):
     assert cat["x/README.txt"][2] == "skip" and cat["x/noext"] == ("noext", "", "reject")
     with pytest.raises(landing.LandingRejected):
         landing.checked_catalog(files)
+    for reader in (landing.members, landing.film_rows, landing.abstract_docs):
+        with pytest.raises(Exception, match="unknown suffix: x/noext"):
+            reader(files).collect()
+    files = files.where("path != 'x/noext'")
     members = {(r["source_path"], r["member_name"]): (r["base_name"], r["member_length"]) for r in landing.members(files).collect()}
     assert members == {
         ("x/movies_metadata.csv.gz", "movies_metadata.csv"): ("movies_metadata.csv", len(data)),
