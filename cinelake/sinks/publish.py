@@ -10,7 +10,9 @@ nothing. Old runs are kept; nothing is deleted.
 Layout under ``root``::
 
     <namespace>/<table>/run=<run_id>/part-*.parquet
-    <namespace>/_commits/part-*.json      one row per (run_id, table, path)
+    <namespace>/_commits/<run_id>/part-*.json    one row per (run_id, table, path)
+
+Each run commits to a folder of its own, so concurrent runs cannot disturb each other's commits.
 """
 
 from __future__ import annotations
@@ -52,8 +54,11 @@ class TableStore:
 
     def commits(self, namespace: str) -> DataFrame:
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(self._commits_path(namespace))
-        except AnalysisException:
+            reader = self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
+            return reader.json(self._commits_path(namespace))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def current_paths(self, namespace: str) -> dict[str, str]:
@@ -67,10 +72,14 @@ class TableStore:
         return name in self.current_paths(namespace)
 
     def read(self, namespace: str, name: str) -> DataFrame:
+        return self.read_all(namespace, [name])[name]
+
+    def read_all(self, namespace: str, names: list[str]) -> dict[str, DataFrame]:
+        """Several tables as of one reading of the commits, so that no run in between mixes into them."""
         paths = self.current_paths(namespace)
-        if name not in paths:
-            raise KeyError(f"no committed table {namespace}.{name} under {self.root}")
-        return self.spark.read.parquet(paths[name])
+        if missing := [x for x in names if x not in paths]:
+            raise KeyError(f"no committed table {namespace}.{missing[0]} under {self.root}")
+        return {x: self.spark.read.parquet(paths[x]) for x in names}
 
     def register_views(self, namespace: str, prefix: str = "") -> list[str]:
         """Register every current table of ``namespace`` as a temporary view for ``spark.sql``."""
@@ -110,7 +119,6 @@ class TableStore:
             self.spark.createDataFrame(rows, "run_id string, table_name string, path string, committed_at string")
             .withColumn("committed_at", F.to_timestamp("committed_at"))
             .coalesce(1)
-            .write.mode("append")
-            .json(self._commits_path(namespace))
+            .write.json(f"{self._commits_path(namespace)}/{run_id}")
         )
         return written

@@ -81,3 +81,15 @@ def test_staging_with_year_fill(spark, sf001, scratch_dir):
         SELECT c.id, c.title, f.filled_year FROM ({CLEANED_EXPORTS_SQL}) AS c
         JOIN ({reports.RELEASE_YEAR_FORWARD_FILL_SQL}) AS f USING (export_file, line_no)""").fetchall())
     assert got == want
+
+
+def test_concurrent_runs_lose_no_commit(spark, scratch_dir):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from cinelake.sinks.publish import TableStore
+
+    store = TableStore(spark, f"{scratch_dir}/shared")
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda k: store.publish("live", {f"t{k}": spark.range(k)}), range(12)))
+    assert store.commits("live").count() == 12
+    assert store.read("live", "t7").count() == 7
