@@ -29,9 +29,8 @@ _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 _ID = r"'id' *: *-?(?:0|[1-9][0-9]{0,8})"
 _NAME = r"""'name' *: *(?:'[^'\\\x00-\x1f]*'|"[^"\\\x00-\x1f]*")"""
 _ELEM = rf"\{{ *(?:{_ID} *, *{_NAME}|{_NAME} *, *{_ID}) *\}}"
-STRICT_LIST = rf"^\[ *(?:{_ELEM}(?: *, *{_ELEM})*)? *\]$"
-# Longer texts skip the regex (Java regex recursion grows with the repeats).
-STRICT_MAX_CHARS = 2000
+STRICT_LIST = rf"^\[ *(?:{_ELEM}(?: *, *{_ELEM})*+)?+ *\]$"
+# The possessive repeats keep the matcher from recursing once for each element, so any length can be tested.
 
 _ALLOWED_NODES = (ast.Expression, ast.List, ast.Dict, ast.Load)
 _NUMBER_TYPES = (int, float, complex)
@@ -39,7 +38,7 @@ _NUMBER_TYPES = (int, float, complex)
 
 def is_strict_list(text: Column) -> Column:
     """True for texts in the exporter's strict shape (handled by ``from_json``)."""
-    return (F.length(text) <= STRICT_MAX_CHARS) & text.rlike(STRICT_LIST)
+    return text.rlike(STRICT_LIST)
 
 
 def strict_items(text: Column) -> Column:

@@ -9,7 +9,6 @@ the same elements in another order or spelling form another combination.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +16,7 @@ from pyspark.sql import types as T
 from cinelake.functions import literals
 from cinelake.functions.cleaning import null_missing
 from cinelake.operators.ranking import ordinal_within
+from cinelake.session import checkpoint_dir
 
 LIST_COLUMNS = ("genres", "production_companies")
 
@@ -65,8 +65,11 @@ def parse_texts(texts: DataFrame) -> DataFrame:
     Texts in the exporter's strict shape are parsed JVM-side with
     ``from_json``; the rest go in Arrow batches through the literal parser.
     The two halves are split with ``where`` so the Python step only sees the
-    texts that need it.
+    texts that need it, and the distinct texts are checkpointed before, so that
+    the input is scanned once and only distinct texts are tested.
     """
+    checkpoint_dir(texts.sparkSession)
+    texts = texts.checkpoint()
     strict = literals.is_strict_list(F.col("text"))
     fast = texts.where(strict).select(
         "list_column", "text", "records",
@@ -92,7 +95,7 @@ def number_combinations(parsed: DataFrame) -> DataFrame:
         parsed.where(has_items), ["list_column"], ["text"], "combination_id"
     )
     rest = parsed.where(~has_items).withColumn("combination_id", F.lit(None).cast("bigint"))
-    return ranked.unionByName(rest).persist(StorageLevel.MEMORY_AND_DISK)
+    return ranked.unionByName(rest).checkpoint()
 
 
 def lookup(model: DataFrame, column: str) -> DataFrame:
@@ -136,5 +139,5 @@ def normalise_list_column(df: DataFrame, column: str) -> tuple[DataFrame, DataFr
     ``bridge`` maps combination ids to child ids and ``dimension`` child ids
     to names. Each distinct text is parsed once.
     """
-    model = number_combinations(parse_texts(distinct_texts(stack_list_cells(df, (column,)))).persist())
+    model = number_combinations(parse_texts(distinct_texts(stack_list_cells(df, (column,)))))
     return lookup(model, column), bridge(model, column), dimension(model, column)

@@ -13,17 +13,6 @@ from pyspark.sql import functions as F
 from cinelake.session import checkpoint_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
-# Inputs up to this many rows are ranked with a plain window in one task;
-# larger ones take the range-partitioned path. The session setting
-# cinelake.singleTaskRows overrides it (0 always takes the partitioned path).
-SINGLE_TASK_ROWS = 1_000_000
-
-
-def _single_task_rows(df: DataFrame, given: int | None) -> int:
-    if given is not None:
-        return given
-    configured = df.sparkSession.conf.get("cinelake.singleTaskRows", None)
-    return int(configured) if configured not in (None, "") else SINGLE_TASK_ROWS
 
 
 def _partitions(df: DataFrame) -> int:
@@ -37,23 +26,16 @@ def ordinal_within(
     order_cols: list[str],
     out_col: str,
     num_partitions: int | None = None,
-    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Number rows from 1 within each group in ascending ``order_cols`` order.
 
     Rows must be unique on ``group_cols + order_cols`` (so the number is also
-    the dense rank). When the input has at most ``single_task_rows`` rows
-    (counted first; pass a persisted input) a window does it in one task.
-    Otherwise the rows are range-partitioned on the group and order columns,
+    the dense rank). The rows are range-partitioned on the group and order columns,
     sorted within each partition and given a position; a reliable checkpoint
     fixes the sampled range boundaries and positions, so a lost executor
     cannot renumber them. Per-partition counts (one row per partition and
     group, broadcast) turn positions into global numbers.
     """
-    bound = _single_task_rows(df, single_task_rows)
-    if bound and df.count() <= bound:
-        w = Window.partitionBy(*group_cols).orderBy(*order_cols) if group_cols else Window.orderBy(*order_cols)
-        return df.withColumn(out_col, F.row_number().over(w).cast("bigint"))
     checkpoint_dir(df.sparkSession)
     keys = group_cols + order_cols
     n = num_partitions or _partitions(df)
@@ -108,22 +90,16 @@ def forward_fill(
     value_col: str,
     out_col: str,
     num_partitions: int | None = None,
-    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Carry the last non-null ``value_col`` forward in ``order_col`` order within each group.
 
-    Rows must be unique on ``partition_cols + order_col``. Up to
-    ``single_task_rows`` rows a plain window per group does it. Beyond that a
+    Rows must be unique on ``partition_cols + order_col``. A
     window would put a hot group (one file holding a third of all rows) on a
     single task, so the rows are range-partitioned on the group and order
     columns instead. Each piece (range partition x group) fills within itself;
     the value that enters a piece comes from the last non-null value of the
     earlier pieces of the same group, computed on the small per-piece table.
     """
-    bound = _single_task_rows(df, single_task_rows)
-    if bound and df.count() <= bound:
-        w = Window.partitionBy(*partition_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-        return df.withColumn(out_col, F.last(value_col, ignorenulls=True).over(w))
     checkpoint_dir(df.sparkSession)
     keys = partition_cols + [order_col]
     n = num_partitions or _partitions(df)

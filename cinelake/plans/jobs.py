@@ -75,10 +75,7 @@ def run_staging(spark: SparkSession, folder: str, store: TableStore,
     if fill_years:
         staged = fill_release_years(staged)
     model = FilmModel(spark, staged)
-    try:
-        return store.publish(STAGING, staging_tables(model, raw))
-    finally:
-        model.release()
+    return store.publish(STAGING, staging_tables(model, raw))
 
 
 def run_model(spark: SparkSession, store: TableStore) -> dict[str, DataFrame]:
@@ -88,11 +85,8 @@ def run_model(spark: SparkSession, store: TableStore) -> dict[str, DataFrame]:
     fails here), then the dimensions, bridges and top table; primary and
     foreign keys are checked on the written copies before the one commit.
     """
-    staging = {
-        name: store.read(STAGING, name)
-        for name in ("movies", "genres", "production_companies", "genres_combinations",
-                     "production_companies_combinations")
-    }
+    staging = store.read_all(STAGING, ["movies", "genres", "production_companies", "genres_combinations",
+                                       "production_companies_combinations"])
     model = StagedFilmModel(spark, staging)
 
     def check(written: dict[str, DataFrame]) -> None:
@@ -103,10 +97,7 @@ def run_model(spark: SparkSession, store: TableStore) -> dict[str, DataFrame]:
     def top(written: dict[str, DataFrame]) -> DataFrame:
         return FilmModel.top_of(written["movies"], model.k)
 
-    try:
-        return _publish_model(store, model, check, top)
-    finally:
-        model.release()
+    return _publish_model(store, model, check, top)
 
 
 def _publish_model(store, model, check, top) -> dict[str, DataFrame]:
@@ -168,15 +159,9 @@ def model_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wiki_enrich(spark: SparkSession, folder: str) -> DataFrame:
-    """Enrich the published top table from the fetch log; returns the published wiki rows.
-
-    Builds the model first when none has been published for this input.
-    """
+    """Rebuild the model from the input, enrich its top table from the fetch log; returns the published wiki rows."""
     store = TableStore.for_input(spark, folder)
-    if not store.has(LIVE, "movies_top_1000"):
-        run_staging(spark, folder, store)
-        run_model(spark, store)
-    return run_enrichment(spark, folder, store)["wiki"]
+    return run_full_refresh(spark, folder, store)["wiki"]
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,7 +50,6 @@ def run_landing_ingest(spark: SparkSession, files: DataFrame, store: TableStore)
     try:
         written = store.publish(STAGING, staging_tables(model, as_exports) | {"landing_rows": staged})
     finally:
-        model.release()
         rows.unpersist()
     return written["landing_rows"]
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -172,9 +171,9 @@ class FilmModel:
     # List texts --------------------------------------------------------------
     @cached_property
     def parsed(self) -> DataFrame:
-        """Distinct list texts of both columns with parsed items (kept for reuse)."""
+        """Distinct list texts of both columns with parsed items (checkpointed)."""
         cells = nested.stack_list_cells(self.staged, clean=False)
-        return nested.parse_texts(nested.distinct_texts(cells)).persist(StorageLevel.MEMORY_AND_DISK)
+        return nested.parse_texts(nested.distinct_texts(cells)).checkpoint()
 
     @cached_property
     def list_model(self) -> DataFrame:
@@ -219,13 +218,6 @@ class FilmModel:
             F.lit(None).cast("string").alias("abstract"),
         )
 
-    def release(self) -> None:
-        """Drop the cached pieces this model persisted (after its tables are written)."""
-        for name in ("parsed", "list_model", "numbered", "_texts"):
-            cached = self.__dict__.get(name)
-            if cached is not None:
-                cached.unpersist()
-
     # Checks ------------------------------------------------------------------
     def model_tables(self, movies: DataFrame | None = None) -> dict[str, DataFrame]:
         return {
@@ -282,11 +274,8 @@ class StagedFilmModel(FilmModel):
         texts = quality.union_all([
             self.staging[f"{c}_combinations"].select(F.lit(c).alias("list_column"), F.col(c).alias("text"))
             for c in nested.LIST_COLUMNS
-        ]).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-        self._texts = texts
-        return ordinal_within(texts, ["list_column"], ["text"], "combination_id").persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        ]).distinct()
+        return ordinal_within(texts, ["list_column"], ["text"], "combination_id").checkpoint()
 
     def lookup(self, column: str) -> DataFrame:
         return self.numbered.where(F.col("list_column") == column).select(

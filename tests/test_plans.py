@@ -9,19 +9,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.fixture()
-def partitioned(spark):
-    spark.conf.set("cinelake.singleTaskRows", "0")
-    yield spark
-    spark.conf.unset("cinelake.singleTaskRows")
-
-
 @pytest.mark.parametrize("name", [
     "movies_table", "film_genres", "genre_film_counts", "genre_combination_lookup", "page_latest",
     "film_pages_all", "release_year_forward_fill", "duplicate_export_records", "export_file_profile",
 ])
-def test_no_single_partition_exchange(partitioned, sf001, name):
-    df = getattr(reports, name)(partitioned, sf001)
+def test_no_single_partition_exchange(spark, sf001, name):
+    df = getattr(reports, name)(spark, sf001)
     assert "SinglePartition" not in _plan(df)
 
 
@@ -43,7 +36,6 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     results = []
     for parts in ("3", "11"):
         spark.conf.set("spark.sql.shuffle.partitions", parts)
-        spark.conf.set("cinelake.singleTaskRows", "0")
         try:
             results.append([
                 rows_of_spark(reports.movies_table(spark, sf001)),
@@ -52,11 +44,14 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
             ])
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
-            spark.conf.unset("cinelake.singleTaskRows")
     assert results[0] == results[1]
-    spark.conf.set("cinelake.singleTaskRows", "0")
-    try:
-        partitioned = rows_of_spark(reports.genre_combination_lookup(spark, sf001))
-    finally:
-        spark.conf.unset("cinelake.singleTaskRows")
-    assert partitioned == rows_of_spark(reports.genre_combination_lookup(spark, sf001))
+
+
+def test_results_follow_replaced_input_files(spark, sf001, sf0001, scratch_dir):
+    from compare import rows_of_spark
+
+    folder = f"{scratch_dir}/replaced"
+    for source in (sf0001, sf001):
+        spark.read.parquet(f"{source}/film_exports.parquet").write.mode("overwrite").parquet(f"{folder}/film_exports.parquet")
+        for report in (reports.genre_combination_lookup, reports.movies_table, reports.film_genres):
+            assert rows_of_spark(report(spark, folder)) == rows_of_spark(report(spark, source))

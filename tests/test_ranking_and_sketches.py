@@ -19,12 +19,9 @@ def test_ordinal_equals_dense_rank(spark):
     df = spark.createDataFrame(rows, "list_column string, text string")
     want = df.withColumn("n", F.dense_rank().over(Window.partitionBy("list_column").orderBy("text")))
     want = {(r["list_column"], r["text"]): r["n"] for r in want.collect()}
-    # The range-partitioned path (forced with a zero row bound) and the single-task path.
-    scalable = ordinal_within(df, ["list_column"], ["text"], "n", 5, single_task_rows=0)
+    scalable = ordinal_within(df, ["list_column"], ["text"], "n", 5)
     got = {(r["list_column"], r["text"]): r["n"] for r in scalable.collect()}
     assert got == want
-    small = ordinal_within(df, ["list_column"], ["text"], "n", 5)
-    assert {(r["list_column"], r["text"]): r["n"] for r in small.collect()} == want
     # Binary (UTF-8 byte) order.
     for g in ("genres", "production_companies"):
         ordered = sorted((t for (c, t) in got if c == g), key=lambda t: t.encode("utf-8"))
@@ -38,10 +35,8 @@ def test_forward_fill_matches_window(spark):
     w = Window.partitionBy("file").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("filled", F.last("year", ignorenulls=True).over(w))
     want = {(r["file"], r["line"]): r["filled"] for r in want.collect()}
-    scalable = forward_fill(df, ["file"], "line", "year", "filled", 6, single_task_rows=0)
+    scalable = forward_fill(df, ["file"], "line", "year", "filled", 6)
     assert {(r["file"], r["line"]): r["filled"] for r in scalable.collect()} == want
-    small = forward_fill(df, ["file"], "line", "year", "filled", 6)
-    assert {(r["file"], r["line"]): r["filled"] for r in small.collect()} == want
 
 
 def test_top_k_plans_without_global_sort(spark):
