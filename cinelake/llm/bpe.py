@@ -9,6 +9,7 @@ two neighbours are, so agreement on one token at either side of the window makes
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable, Iterator
 
@@ -22,6 +23,8 @@ from cinelake.llm.arrays import SpanHasher, ragged_take, text_slices, utf8
 LONG_WORD = 4096
 WINDOW_TOKENS = 8
 KNOWN_WORDS = 1_000_000
+WORDS_AT_ONCE = 5_000
+SLICE_BYTES = 2 << 20
 
 
 class TreeEncoder:
@@ -65,6 +68,8 @@ class TextEncoder:
     """Encodes columns of whole texts; keeps the ids of up to ``KNOWN_WORDS`` distinct words by their 64-bit hash."""
 
     def __init__(self, tokenizer_file: str) -> None:
+        # A task has its own core; the environment can still allow the library's threads.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -97,12 +102,14 @@ class TextEncoder:
         texts = [x.decode("utf-8") for x in words]
         short = [k for k, x in enumerate(words) if len(x) <= LONG_WORD]
         ids: list = [None] * len(words)
-        for k, found in zip(short, self.tokenizer.encode_batch([texts[k] for k in short], add_special_tokens=False)):
-            ids[k] = found.ids
+        for start in range(0, len(short), WORDS_AT_ONCE):
+            part = short[start : start + WORDS_AT_ONCE]
+            for k, found in zip(part, self.tokenizer.encode_batch_fast([texts[k] for k in part], add_special_tokens=False)):
+                ids[k] = np.array(found.ids, np.uint32)
         ids = [self._long_word(text) if x is None else x for x, text in zip(ids, texts)]
         self.place.update(zip(codes, range(len(self.sizes), len(self.sizes) + len(words))))
         self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, ids), np.int64, len(ids))])
-        self.flat = np.concatenate([self.flat, *[np.array([y for x in ids[k : k + 1000] for y in x], np.uint32) for k in range(0, len(ids), 1000)]])
+        self.flat = np.concatenate([self.flat, *ids])
 
     @staticmethod
     def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -179,7 +186,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(tokenizer_file)
         decoder = ByteDecoder(encoder.tokenizer)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SLICE_BYTES):
             ids, offsets = encoder.encode(batch.column("text"))
             columns = [batch.column("doc_id"), pa.array(np.diff(offsets)), id_bytes(ids, offsets), decoder.decode(ids, offsets)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "token_ids", "decoded"])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cinelake.llm.arrays import text_slices
-from cinelake.llm.bpe import TextEncoder
+from cinelake.llm.bpe import SLICE_BYTES, TextEncoder
 
 BLOCK_BITS = 4096
 SHARD_TOKENS = 4_000_000
@@ -143,7 +143,7 @@ def write_shards(docs: DataFrame, tokenizer_file: str, end_id: int, path: str, s
             kinds = (pa.int32(), pa.int32(), pa.int64(), pa.binary())
             return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds)], ["part", "place", "n_tokens", "shard"])
 
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SLICE_BYTES):
             ids, offsets = encoder.encode(batch.column("text"))
             held.append(np.insert(ids, offsets[1:], end_id))
             doc_ids += batch.column("doc_id").to_pylist()
