@@ -24,7 +24,7 @@ LONG_WORD = 4096
 WINDOW_TOKENS = 8
 KNOWN_WORDS = 1_000_000
 WORDS_AT_ONCE = 5_000
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 class TreeEncoder:

@@ -34,10 +34,10 @@ def shingle_sets(batch: pa.RecordBatch, words: int, hasher: SpanHasher) -> list[
         if last - first >= words:
             sets.append(np.unique(runs[first : last - words + 1]))
         else:
-            whole = np.uint64(0)
-            for code in codes[first:last]:
-                whole = mix(np.array([whole + code + np.uint64(1)]))[0]
-            sets.append(np.array([whole] if last > first else [], np.uint64))
+            whole = np.zeros(min(1, last - first), np.uint64)
+            for at in range(first, last):
+                whole = mix(whole + codes[at : at + 1] + np.uint64(1))
+            sets.append(whole)
     return sets
 
 

@@ -112,7 +112,7 @@ def tagged_spans(texts: list[str], tagger: SpanTagger) -> list[list[tuple[int, i
     """The spans that the tagger finds; each character takes its tag from the window that has it in its middle."""
     cut = [windows(x) for x in texts]
     codes = np.concatenate([x for x, _ in cut]) if cut else np.empty((0, WINDOW), np.uint8)
-    middles = [tagger.decode(codes[k : k + 512])[:, MARGIN : MARGIN + STEP] for k in range(0, len(codes), 512)]
+    middles = [tagger.decode(codes[k : k + 128])[:, MARGIN : MARGIN + STEP] for k in range(0, len(codes), 128)]
     decoded, found, used = np.concatenate([*middles, np.empty((0, STEP), np.uint8)]), [], 0
     for text, (_, starts) in zip(texts, cut):
         tags = np.zeros(len(text) + STEP, np.uint8)
