@@ -52,13 +52,12 @@ def fill_top(top: DataFrame, wiki: DataFrame) -> DataFrame:
     return top.select(*cols).join(wiki, "movie_id", "left").select(*cols, "url", "abstract")
 
 
-def failure_reasons(matched: DataFrame, snapshot_urls: DataFrame) -> DataFrame:
+def failure_reasons(matched: DataFrame) -> DataFrame:
     """Why each film without an abstract got none: the first reason that applies."""
-    fetched = snapshot_urls.select("url").distinct().withColumn("any_fetch", F.lit(True))
-    rows = matched.where(~F.col("url_valid") | F.col("abstract").isNull()).join(fetched, "url", "left")
+    rows = matched.where(~F.col("url_valid") | F.col("abstract").isNull())
     reason = (
         F.when(F.col("title").isNull(), "no_title")
-        .when(F.col("any_fetch").isNull(), "not_fetched")
+        .when(~F.col("fetched"), "not_fetched")
         .when(F.col("status").isNull(), "transport_error")
         .when(F.col("status") >= 400, "http_error")
         .when(F.col("disambiguation"), "disambiguation")

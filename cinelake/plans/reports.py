@@ -16,15 +16,22 @@ from cinelake.operators import nested, quality, sketches
 from cinelake.operators import pages as P
 from cinelake.operators.ranking import forward_fill, top_k_per_group
 from cinelake.plans import enrichment as E
-from cinelake.plans.jobs import quarantined
+from cinelake.plans.jobs import STAGING, quarantined
 from cinelake.functions.urls import DEFAULT_PREFIX
 from cinelake.plans.model import CLEANED_EXPORTS_SQL, FILM_ROWS_SQL, FilmModel, clean_exports
+from cinelake.sinks.publish import TableStore
 from cinelake.sources import tables
 
+
 def _model(spark: SparkSession, folder: str) -> FilmModel:
     return FilmModel.from_folder(spark, folder)
 
 
+def _staged_copy(spark: SparkSession, folder: str, name: str, table: DataFrame) -> DataFrame:
+    """Replace one staging table of the input's store and return the committed copy."""
+    return TableStore.for_input(spark, folder).publish(STAGING, {name: table})[name]
+
+
 # List texts ---------------------------------------------------------------------
 
 def list_literal_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,9 +40,10 @@ def list_literal_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_literal_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """List cell texts that are not Python literals, with how many rows hold them."""
+    """Stage the list cell texts that are not Python literals, with how many rows hold them."""
     parsed = _model(spark, folder).parsed
-    return parsed.where(~F.col("is_literal")).select("list_column", "text", "records")
+    rejects = parsed.where(~F.col("is_literal")).select("list_column", "text", "records")
+    return _staged_copy(spark, folder, "list_literal_rejects", rejects)
 
 
 def genre_combination_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,13 +67,14 @@ def company_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def genre_bridge_staged(spark: SparkSession, folder: str) -> DataFrame:
-    """Staging genre bridge keyed by raw list text."""
-    return _model(spark, folder).staged_bridge("genres")
+    """Stage the genre bridge keyed by raw list text."""
+    return _staged_copy(spark, folder, "genres_combinations", _model(spark, folder).staged_bridge("genres"))
 
 
 def company_bridge_staged(spark: SparkSession, folder: str) -> DataFrame:
-    """Staging production company bridge keyed by raw list text."""
-    return _model(spark, folder).staged_bridge("production_companies")
+    """Stage the production company bridge keyed by raw list text."""
+    bridge = _model(spark, folder).staged_bridge("production_companies")
+    return _staged_copy(spark, folder, "production_companies_combinations", bridge)
 
 
 def genre_combinations(spark: SparkSession, folder: str) -> DataFrame:
@@ -418,8 +427,8 @@ def late_export_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shifted_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Export records whose id is not a usable integer, with their raw cells."""
-    return quarantined(tables.film_exports(spark, folder))
+    """Stage the export records whose id is not a usable integer, with their raw cells."""
+    return _staged_copy(spark, folder, "quarantine", quarantined(tables.film_exports(spark, folder)))
 
 
 def release_year_forward_fill(spark: SparkSession, folder: str) -> DataFrame:
@@ -504,8 +513,8 @@ def _top_matched(spark: SparkSession, folder: str) -> tuple[FilmModel, DataFrame
 
 
 def film_abstract_match(spark: SparkSession, folder: str) -> DataFrame:
-    """Staging wiki rows: each top film's URL, page validity and chosen abstract."""
-    return E.staging_wiki(_top_matched(spark, folder)[1])
+    """Stage the wiki rows: each top film's URL, page validity and chosen abstract."""
+    return _staged_copy(spark, folder, "wiki", E.staging_wiki(_top_matched(spark, folder)[1]))
 
 
 def wiki_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -522,7 +531,7 @@ def movies_top_1000_enriched(spark: SparkSession, folder: str) -> DataFrame:
 def enrichment_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Why each top film without an abstract got none."""
     _, matched = _top_matched(spark, folder)
-    return E.failure_reasons(matched, tables.page_snapshots(spark, folder))
+    return E.failure_reasons(matched)
 
 
 def _pages_all(model: FilmModel, spark: SparkSession, folder: str) -> DataFrame:

@@ -46,7 +46,7 @@ def test_golden_pages(spark):
     }
     wiki = {r["movie_id"] for r in E.wiki_rows(matched).collect()}
     assert wiki == {1, 2, 5, 6}
-    reasons = {r["movie_id"]: r["reason"] for r in E.failure_reasons(matched, snaps).collect()}
+    reasons = {r["movie_id"]: r["reason"] for r in E.failure_reasons(matched).collect()}
     assert reasons == {2: "no_matching_paragraph", 3: "disambiguation", 4: "http_error",
                        7: "not_fetched", 8: "no_title"}
 
