@@ -152,8 +152,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         pairs = placed.join(centres, "bucket").where("place > at and component != of_a").select("a", F.col("node").alias("b")).distinct()
         more = _verified(pairs, sets, percent).checkpoint()
         if more.take(1):
-            links = links.union(more)
-            groups = connected_components(links).checkpoint()
+            # A link from each node to its component stands for all links found before.
+            groups = connected_components(groups.union(more).toDF("a", "b")).checkpoint()
         low *= 2
     named = classes.join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("class_id"))
     component = F.when(F.col("n_shingles") > 0, F.col("class_id")).otherwise(F.col("doc_id"))
