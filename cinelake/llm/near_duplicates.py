@@ -109,6 +109,26 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").where(common * 100 >= union * percent).select("a", "b")
 
 
+def _sharing_rare_shingles(open_sets: DataFrame, percent: int) -> DataFrame:
+    """Every pair ``(a, b)`` of different components that can have ``percent`` of its union in common.
+
+    ``open_sets`` has ``node, component, items``. With all shingles in one order, rarest first, two similar sets
+    share one of the first ``100 - percent`` percent of each, so only those are joined. A shingle's most frequent
+    component is not compared with itself: a group of copies takes one row for each member, not for each pair.
+    """
+    rows = open_sets.select("node", "component", F.size("items").alias("size"), F.explode("items").alias("item"))
+    rows = rows.withColumn("n", F.count("*").over(Window.partitionBy("item")))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("n", "item"))
+    rows = rows.withColumn("left", F.col("size") - place + 1).where(F.col("n") > 1).where(F.col("left") * 100 >= F.col("size") * percent)
+    rows = rows.drop("n").checkpoint()
+    kinds = rows.groupBy("item").agg(F.mode("component").alias("main"), F.min("component").alias("x"), F.max("component").alias("y"))
+    rows = rows.join(kinds.where("x != y").select("item", "main"), "item")
+    others = rows.where("component != main").select("item", *[F.col(x).alias(f"{x}2") for x in ("node", "component", "size", "left")])
+    fits = F.least("left", "left2") * (100 + percent) >= (F.col("size") + F.col("size2")) * percent
+    pairs = rows.join(others, "item").where(F.col("component") != F.col("component2")).where(fits)
+    return pairs.select(F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -118,9 +138,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     with nothing; rows without an id have no component and are kept; rows that repeat an id share its group.
 
     Equal sets are one node. Nodes with an equal band of their signatures share a bucket, and each is
-    compared with the smallest node of its bucket. Where a bucket still holds several groups, more and more
-    of its nodes are compared with those of other groups, until all such pairs have been; so a large
-    group of copies takes one comparison per document and bucket, and no link is lost.
+    compared with the smallest node of its bucket. The nodes of buckets that still hold several groups are
+    then compared with those of other groups that share a rare shingle, which finds all links left between them.
+    So a large group of copies takes one comparison per document and bucket, a passage that many documents
+    share makes no pairs, and no link is lost.
     """
     checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -129,32 +150,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
     classes = classes.checkpoint()
 
-    members = classes.select("node", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
+    members = classes.select("node", F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.min(F.struct("node", "size")).alias("first"), F.count("*").alias("n")).where("n > 1")
     members = members.join(shared.select("bucket", "first"), "bucket").checkpoint()
     nodes = members.select(F.col("node").alias("doc_id")).distinct()
     sets = docs.join(nodes, "doc_id", "left_semi").mapInArrow(_set_reader(words), "node long, items array<long>").checkpoint()
 
-    pairs = members.where("first != node").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = _verified(pairs, sets, percent).checkpoint()
-    groups = connected_components(links).checkpoint()
-    low = 2
-    while True:
-        labelled = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        mixed = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
-        mixed = mixed.where("x != y").select("bucket", "n")
-        placed = labelled.join(mixed, "bucket").withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy("node")))
-        placed = placed.checkpoint()
-        if not placed.where(F.col("n") > low).take(1):
-            break
-        centres = placed.where(F.col("place").between(low, 2 * low - 1))
-        centres = centres.select("bucket", F.col("node").alias("a"), F.col("component").alias("of_a"), F.col("place").alias("at"))
-        pairs = placed.join(centres, "bucket").where("place > at and component != of_a").select("a", F.col("node").alias("b")).distinct()
-        more = _verified(pairs, sets, percent).checkpoint()
-        if more.take(1):
-            # A link from each node to its component stands for all links found before.
-            groups = connected_components(groups.union(more).toDF("a", "b")).checkpoint()
-        low *= 2
+    alike = F.least("size", "first.size") * 100 >= F.greatest("size", "first.size") * percent
+    pairs = members.where("first.node != node").where(alike).select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct()
+    groups = connected_components(_verified(pairs, sets, percent)).checkpoint()
+
+    labelled = members.select("bucket", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+    unsure = labelled.join(mixed, "bucket", "left_semi").select("node", "component").distinct()
+    more = _verified(_sharing_rare_shingles(sets.join(unsure, "node"), percent), sets, percent)
+    # A link from each node to its component stands for all links found before.
+    groups = connected_components(groups.toDF("a", "b").union(more)).checkpoint()
+
     named = classes.join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("class_id"))
     component = F.when(F.col("n_shingles") > 0, F.col("class_id")).otherwise(F.col("doc_id"))
     found = signed.drop("bands").join(named, same, "left").withColumn("component_id", F.when(F.col("doc_id").isNotNull(), component))
