@@ -129,6 +129,14 @@ def test_token_frequencies_and_scores(docs, texts):
     assert language_model.score_texts(docs, F.lit(False)).where("n_known > 0").count() == 0
 
 
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    phrase = "zqxj kvwz jjqk xzvq wqqz"
+    rows = [(k, "the cat sat on the mat " * 50_000) for k in range(12)] + [(20, phrase), (21, phrase)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = {x.doc_id: x.score for x in language_model.score_texts(table, F.col("doc_id") < 21).collect()}
+    assert found[20] == pytest.approx(found[21]) and found[21] > -1.0 * len(phrase)
+
+
 def test_restaurant_probabilities_add_up_to_one():
     rng = np.random.default_rng(8)
     grams, n = np.unique(rng.choice([97, 98, 99, 0], 500) | rng.choice([97, 98], 500) << 8, return_counts=True)
