@@ -25,18 +25,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return found.withColumn("lang", F.coalesce("lang", "found_language.lang")).select(docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``key`` that tells texts apart even if they share a ``doc_id``."""
+    return docs.withColumn("key", F.xxhash64("doc_id", "text"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, and one of rows that repeat an id."""
-    groups = near_duplicates.near_duplicates(docs)
-    extra = groups.where(~F.col("kept")).select("doc_id").distinct()
-    kept = docs.join(extra, "doc_id", "left_anti").select(docs.columns)
-    return kept.where("doc_id is null").union(kept.where("doc_id is not null").dropDuplicates(["doc_id"]))
+    """Keep the text with the smallest id of each near-duplicate group, and one of rows that repeat an id and its text."""
+    known = _keyed(docs.where("doc_id is not null"))
+    groups = near_duplicates.near_duplicates(known.select(F.col("key").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("key"), "component_id").distinct().join(known.select("key", "doc_id"), "key")
+    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "key")).alias("first")).select("first.key")
+    kept = known.join(first, "key", "left_semi").dropDuplicates(["doc_id", "key"])
+    return docs.where("doc_id is null").union(kept.select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a test item of ``benchmark``."""
-    leaks = decontamination.contained_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    leaks = decontamination.contained_items(keyed.select(F.col("key").alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

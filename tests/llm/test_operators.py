@@ -214,3 +214,13 @@ def test_pipeline_on_odd_rows(spark, odd):
     given = spark.read.parquet(f"{odd}/documents.parquet")
     assert rows.columns == ["doc_id", "n_tokens", "token_ids"]
     assert given.count() * 0.7 < rows.count() < given.count()
+
+
+def test_pipeline_keeps_different_texts_of_one_id(spark, odd):
+    one, two, three = (" ".join(f"{word}{k}" for k in range(40)) for word in ("river", "stone", "cloud"))
+    item = max((x.text for x in spark.read.parquet(f"{odd}/benchmark.parquet").collect() if x.text), key=len)
+    docs = spark.createDataFrame([(1, one), (2, one), (2, two), (3, three), (3, item), (3, three)], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, odd)
+    assert sorted(map(tuple, kept.collect())) == sorted([(1, one), (2, two), (3, three), (3, item)])
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, kept, odd)
+    assert sorted(map(tuple, clean.collect())) == [(1, one), (2, two), (3, three)]
