@@ -19,8 +19,14 @@ LEAST_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter and those whose most probable language is doubtful; fill in a missing ``lang``."""
-    found = language_id.with_language(docs, language_id.fit(docs), "found_language")
+    """Drop documents without a letter and those whose most probable language is doubtful; fill in a missing ``lang``.
+
+    If no text has a ``lang`` to learn from, only those without a letter are dropped.
+    """
+    model = language_id.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.with_language(docs, model, "found_language")
     found = found.where((F.col("found_language.lang") != language_id.UNKNOWN) & (F.col("found_language.score") >= LEAST_SCORE))
     return found.withColumn("lang", F.coalesce("lang", "found_language.lang")).select(docs.columns)
 

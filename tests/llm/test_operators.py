@@ -224,3 +224,9 @@ def test_pipeline_keeps_different_texts_of_one_id(spark, odd):
     assert sorted(map(tuple, kept.collect())) == sorted([(1, one), (2, two), (3, three), (3, item)])
     clean = corpus_pipeline.drop_benchmark_leaks(spark, kept, odd)
     assert sorted(map(tuple, clean.collect())) == [(1, one), (2, two), (3, three)]
+
+
+def test_pipeline_keeps_texts_when_no_language_is_known(spark, odd):
+    rows = [(1, "plain words", None), (2, "漢字", None), (3, None, "en"), (4, "12 + 3", None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(x.doc_id for x in corpus_pipeline.keep_known_languages(spark, docs, odd).collect()) == [1, 2]
