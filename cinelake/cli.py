@@ -14,13 +14,13 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from cinelake.plans import jobs, landing, reports
+from cinelake.plans import catalog, dump, jobs, landing, reports
 
 
 def available() -> dict:
-    """Every public ``(spark, folder)`` query of the jobs, landing and reports modules."""
+    """Every public ``(spark, folder)`` query of the modules with jobs and reports."""
     found = {}
-    for module in (reports, landing, jobs):
+    for module in (reports, landing, jobs, dump, catalog):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions import html as H
@@ -81,15 +81,31 @@ def match_titles(titles: DataFrame, snapshots: DataFrame, marker: str = DISAMBIG
     )
 
 
+def article_title(title: Column) -> Column:
+    """The title of a dump doc without the label in front of it."""
+    bare = F.substring(title, len(DUMP_TITLE_LABEL) + 1, 1 << 30)
+    return F.when(title.startswith(DUMP_TITLE_LABEL), bare).otherwise(title)
+
+
 def dump_by_url(dump: DataFrame) -> DataFrame:
     """One doc per article URL: the first in the dump (smallest doc_pos)."""
     first = dump.where(F.col("url").isNotNull()).groupBy("url").agg(
         F.min_by(F.struct("doc_pos", "title", "abstract"), "doc_pos").alias("d")
     )
-    title = F.col("d.title")
     return first.select(
         "url", F.col("d.doc_pos").alias("doc_pos"),
-        F.when(title.startswith(DUMP_TITLE_LABEL), F.substring(title, len(DUMP_TITLE_LABEL) + 1, 1 << 30))
-        .otherwise(title).alias("article_title"),
+        article_title(F.col("d.title")).alias("article_title"),
         F.col("d.abstract").alias("abstract"),
     )
+
+
+def file_docs_by_url(docs: DataFrame) -> DataFrame:
+    """One doc per article URL over many dump files: smallest path in binary order, then first in the file.
+
+    ``docs`` has ``source_path, doc_no, title, url, abstract``. Each map task keeps one doc for each URL
+    before the shuffle, and the order in which files arrive does not matter.
+    """
+    first = docs.where(F.col("url").isNotNull()).groupBy("url").agg(
+        F.min_by(F.struct("title", "abstract"), F.struct("source_path", "doc_no")).alias("d")
+    )
+    return first.select("url", article_title(F.col("d.title")).alias("article_title"), "d.abstract")

@@ -66,9 +66,14 @@ def failure_reasons(matched: DataFrame) -> DataFrame:
     return rows.select("movie_id", "url", "status", reason.alias("reason"))
 
 
+def doc_abstracts(films: DataFrame, docs: DataFrame, prefix: str = DEFAULT_PREFIX,
+                  marker: str = P.DISAMBIGUATION_MARKER) -> DataFrame:
+    """Every film's abstract from docs with one row per URL, disambiguation docs left out."""
+    kept = docs.select("url", "abstract").where(~F.coalesce(F.col("abstract").contains(marker), F.lit(False)))
+    return film_urls(films, prefix).join(kept, "url").select("movie_id", "url", "abstract")
+
+
 def dump_abstracts(films: DataFrame, dump: DataFrame, prefix: str = DEFAULT_PREFIX,
                    marker: str = P.DISAMBIGUATION_MARKER) -> DataFrame:
     """Every film's abstract from the article dump, disambiguation docs left out."""
-    docs = P.dump_by_url(dump).select("url", "abstract")
-    kept = docs.where(~F.coalesce(F.col("abstract").contains(marker), F.lit(False)))
-    return film_urls(films, prefix).join(kept, "url").select("movie_id", "url", "abstract")
+    return doc_abstracts(films, P.dump_by_url(dump), prefix, marker)

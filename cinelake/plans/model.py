@@ -28,7 +28,8 @@ STAGED_COLUMNS = (
 TOP_K = 1000
 
 
-def _sql_nulled(column: str) -> str:
+def sql_nulled(column: str) -> str:
+    """SQL for the cell, or null when it is a missing token."""
     tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in C.MISSING_TOKENS)
     return f"CASE WHEN {column} IN ({tokens}) THEN NULL ELSE {column} END"
 
@@ -50,11 +51,12 @@ SELECT export_file, line_no, exported_at, landed_at, raw_id,
        THEN TRY_CAST(split_part(release_date_n, '-', 1) AS INTEGER) END AS year,
   {_sql_lenient('vote_average_n', 'DECIMAL(6,3)')} AS vote_average,
   genres_n AS genres, production_companies_n AS production_companies,
-  raw_title, raw_release_date, raw_budget
+  raw_title, raw_release_date, raw_budget, raw_overview
 FROM (
   SELECT export_file, line_no, exported_at, landed_at,
     id AS raw_id, title AS raw_title, release_date AS raw_release_date, budget AS raw_budget,
-    {', '.join(_sql_nulled(c) + ' AS ' + c + '_n' for c in C.FILM_COLUMNS)}
+    overview AS raw_overview,
+    {', '.join(sql_nulled(c) + ' AS ' + c + '_n' for c in C.FILM_COLUMNS)}
   FROM film_exports
 ) AS nulled
 """

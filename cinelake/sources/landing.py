@@ -229,33 +229,59 @@ def _doc_batch(rows) -> pa.RecordBatch:
     )
 
 
-def doc_batches(batches, row_tag: str = "doc"):
+def _read_docs(raw, row_tag: str = "doc"):
+    """Yield the ``DOC_FIELDS`` of every ``doc`` element of one XML stream, reading it to its end."""
+    root = None
+    for event, elem in ElementTree.iterparse(raw, events=("start", "end")):
+        if root is None:
+            root = elem
+        if event != "end" or elem.tag != row_tag:
+            continue
+        yield [_child_text(elem, t) for t in DOC_FIELDS]
+        # Drop finished docs so memory stays flat over a large dump.
+        elem.clear()
+        root.clear()
+
+
+def _doc_rows(path: str, streams):
+    """Batches of doc rows of one landing file; docs are counted across its XML streams."""
+    rows, doc_no = [], 0
+    for opener in streams:
+        with opener() as raw:
+            for fields in _read_docs(raw):
+                doc_no += 1
+                rows.append((path, doc_no, *fields))
+                if len(rows) >= BATCH_ROWS:
+                    yield _doc_batch(rows)
+                    rows = []
+    if rows:
+        yield _doc_batch(rows)
+
+
+def doc_batches(batches):
     """``mapInArrow`` body: one row per ``doc`` element of every XML member, streamed."""
     for batch in batches:
         cols = batch.to_pydict()
         for path, action, content in zip(cols["path"], cols["action"], cols["content"]):
-            doc_no = 0  # counts docs within the landing file, across its XML members
-            for name, opener, _ in _open_members(path, action, content):
-                if not name.endswith(".xml"):
-                    continue
-                rows = []
-                with opener() as raw:
-                    root = None
-                    for event, elem in ElementTree.iterparse(raw, events=("start", "end")):
-                        if root is None:
-                            root = elem
-                        if event != "end" or elem.tag != row_tag:
-                            continue
-                        doc_no += 1
-                        rows.append((path, doc_no, *[_child_text(elem, t) for t in DOC_FIELDS]))
-                        # Drop finished docs so memory stays flat over a large dump.
-                        elem.clear()
-                        root.clear()
-                        if len(rows) >= BATCH_ROWS:
-                            yield _doc_batch(rows)
-                            rows = []
-                if rows:
-                    yield _doc_batch(rows)
+            members = _open_members(path, action, content)
+            yield from _doc_rows(path, (opener for name, opener, _ in members if name.endswith(".xml")))
+
+
+def dump_doc_batches(batches):
+    """``mapInArrow`` body: one row per ``doc`` element of gzipped XML files, whatever their names."""
+    for batch in batches:
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+            yield from _doc_rows(path, [lambda: gzip.GzipFile(fileobj=io.BytesIO(content.as_py()))])
+
+
+def dump_docs(files: DataFrame) -> DataFrame:
+    """Every doc of an article dump kept in gzipped XML files: ``source_path, doc_no, title, url, abstract``.
+
+    A missing or empty field is null. A file that is not gzip, is cut short or is not well-formed XML
+    fails the query. Files are dealt over tasks first, as a stored table may hold many in one piece.
+    """
+    spread = files.select("path", "content").repartition("path")
+    return spread.mapInArrow(dump_doc_batches, DOC_SCHEMA)
 
 
 def abstract_docs(files: DataFrame) -> DataFrame:

@@ -38,6 +38,16 @@ def abstract_dump(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "abstract_dump", DUMP_COLUMNS)
 
 
+def film_export_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw film export rows with the plot text, for the jobs that need it."""
+    return read_table(spark, folder, "film_exports", (*EXPORT_COLUMNS, "overview"))
+
+
+def dump_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The article dump as downloaded: compressed XML files with their raw bytes."""
+    return read_table(spark, folder, "dump_files", LANDING_COLUMNS)
+
+
 def landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files as found in the landing folder, with their raw bytes."""
     return read_table(spark, folder, "landing_files", LANDING_COLUMNS)

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("film_exports", "page_snapshots", "abstract_dump", "landing_files")
+TABLES = ("film_exports", "page_snapshots", "abstract_dump", "landing_files", "dump_files")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

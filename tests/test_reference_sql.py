@@ -2,10 +2,11 @@
 
 import pytest
 
-from cinelake.plans import jobs, landing, reports
+from cinelake.plans import catalog, jobs, landing, reports
 from compare import diff, duck, rows_of_duck, rows_of_spark
 
 PAIRS = {
+    "film_history": (catalog.film_history, catalog.FILM_HISTORY_SQL),
     "staged_films": (jobs.staged_films, jobs.STAGED_FILMS_SQL),
     "yearly_profile": (reports.yearly_profile, reports.YEARLY_PROFILE_SQL),
     "title_urls": (reports.title_urls, reports.TITLE_URLS_SQL),
@@ -24,6 +25,7 @@ PAIRS = {
 # Queries that do not go through the films table, so they also run on the odd copy,
 # whose films have conflicting versions.
 WITHOUT_FILMS = [
+    "film_history",
     "staged_films", "export_file_profile", "late_export_files", "shifted_row_quarantine",
     "release_year_forward_fill", "page_latest", "fetch_status_summary", "dump_by_url",
     "dump_duplicate_urls", "landing_catalog",
