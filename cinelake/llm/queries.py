@@ -8,8 +8,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import bpe, decontamination, language_id, language_model, near_duplicates, personal_data, repeated_text, token_files, vector_duplicates
+from cinelake.llm import bpe, decontamination, language_id, language_model, near_duplicates, personal_data, repeated_text, token_alignment, token_counts, token_files, vector_duplicates
 from cinelake.session import checkpoint_dir
+from cinelake.sinks.publish import TableStore
+
+CONTEXT_TOKENS = 1024
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +82,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats an earlier one, and a digest of what is left."""
     left = repeated_text.without_repeats(_table(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The byte-level token count of each document, and whether it exceeds a context of 1,024 tokens.
+
+    Counts are cached beside the tables published for the folder.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer, f"{TableStore.for_input(spark, folder).root}/token_counts")
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level and the piece tokens of each document line up, with a digest of the groups."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], x) for x in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = token_alignment.align_tokens(_table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return token_alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
