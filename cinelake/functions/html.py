@@ -1,136 +1,221 @@
 """Paragraph text of HTML pages, as an HTML5 tree builder without scripting would place it.
 
-The standard library's ``html.parser`` tokenises the page and decodes character references. On top of it a stack of open
-elements decides where a paragraph ends: at ``</p>``, at a start tag that closes it, or when a block or table part around
-it ends. A stray ``</p>`` makes an empty paragraph, and a button inside a paragraph may hold paragraphs of its own.
+The standard library's ``html.parser`` tokenises the page and decodes character references. On top of it a tree of elements
+grows by the rules that decide where text belongs: which tags end a paragraph, what an end tag may close, and that content
+standing loose in a table is moved in front of it. The text of each ``<p>`` is then read off the tree in document order.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
 
-# Start tags that close an open paragraph.
-CLOSES_PARAGRAPH = frozenset(
-    """address article aside blockquote center details dialog dir div dl fieldset
-    figcaption figure footer header hgroup main menu nav ol p search section summary ul
-    h1 h2 h3 h4 h5 h6 pre listing form li dd dt plaintext table hr xmp""".split()
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Blocks whose start tag ends an open paragraph and whose end tag ends everything inside of them.
+BLOCKS = frozenset(
+    """address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer header
+    hgroup main menu nav ol search section summary ul pre listing form""".split()
 )
+CLOSES_PARAGRAPH = BLOCKS | HEADINGS | frozenset("p li dd dt plaintext hr xmp".split())
 # Elements without an end tag.
 VOID_ELEMENTS = frozenset(
-    "area base br col embed hr img input keygen link meta param source track wbr".split()
+    "area base basefont bgsound br col embed frame hr img input keygen link meta param source track wbr".split()
 )
-# Formatting elements: one that ends around a block is taken out from around it.
-FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 # Elements whose markup is text; that of the first three is no part of the page's text.
 HIDDEN = frozenset("script style template".split())
-RAW_TEXT = HIDDEN | frozenset("title textarea iframe noembed noframes".split())
-# Table parts, with the parts that each of them ends when it begins.
+RAW_TEXT = HIDDEN | frozenset("title textarea iframe noembed noframes xmp".split())
+# Table parts, with the elements that one may stand in; whatever is open inside of those ends when it begins.
+SECTIONS = frozenset("tbody thead tfoot".split())
 TABLE_PARTS = {
-    "td": ("td", "th", "caption"), "th": ("td", "th", "caption"), "tr": ("tr", "caption"),
-    **dict.fromkeys(("tbody", "thead", "tfoot", "caption", "colgroup"), ("tbody", "thead", "tfoot", "caption", "colgroup")),
+    **dict.fromkeys(("caption", "colgroup", *SECTIONS), frozenset({"table"})),
+    "tr": SECTIONS | {"table"}, **dict.fromkeys(("td", "th"), SECTIONS | {"table", "tr"}),
 }
-# A paragraph outside of these stays open while one inside of them begins or ends.
-SCOPES = frozenset("applet button caption html marquee object table td th".split())
-SPECIAL = CLOSES_PARAGRAPH | SCOPES | frozenset(TABLE_PARTS) | {"body", "head"}
+# Text and elements with one of these as their parent are moved in front of the table.
+LOOSE_IN = SECTIONS | {"table", "tr"}
+# An element outside of these cannot be ended from inside of them.
+SCOPES = frozenset("applet caption marquee object table td th".split())
+# Item tags, with what else belongs to the same list.
+ITEMS = {"li": frozenset({"li"}), "dd": frozenset({"dd", "dt"}), "dt": frozenset({"dd", "dt"})}
+FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+SPECIAL = CLOSES_PARAGRAPH | SCOPES | frozenset(TABLE_PARTS) | RAW_TEXT | VOID_ELEMENTS | {"button", "select"}
+# The page has each of these once; further tags change nothing, and text after them still counts.
+OUTER = frozenset("html head body frameset".split())
+
+
+class _Element:
+    __slots__ = ("tag", "children", "parent")
+
+    def __init__(self, tag: str, parent: _Element | None) -> None:
+        self.tag, self.children, self.parent = tag, [], parent
+
 
+class _PageTree(HTMLParser):
+    """Builds the tree; ``_open`` holds the open elements, outermost first."""
 
-class _ParagraphCollector(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self._found: list[list[str]] = []
-        self._stack: list[tuple[str, list[str] | None]] = []
+        self._open = [_Element("body", None)]
+        self._counts: Counter[str] = Counter()
         self._raw: list[str] = []
+        self._standard = self._plain = False
 
-    @property
-    def paragraphs(self) -> list[str]:
-        return ["".join(parts) for parts in self._found]
-
-    def _last(self, tags, until=frozenset()) -> int:
+    def _last(self, tags, until=SCOPES) -> int:
         """Place of the innermost open element among ``tags``, or -1 if one of ``until`` is inside of it or none is open."""
-        for at in reversed(range(len(self._stack))):
-            if self._stack[at][0] in tags:
-                return at
-            if self._stack[at][0] in until:
-                break
+        if any(self._counts[x] for x in tags):
+            for at in range(len(self._open) - 1, 0, -1):
+                if self._open[at].tag in tags:
+                    return at
+                if self._open[at].tag in until:
+                    break
         return -1
 
+    def _close(self, start: int, stop: int | None = None) -> None:
+        self._counts.subtract(x.tag for x in self._open[start:stop])
+        del self._open[start:stop]
+
     def _end(self, at: int) -> bool:
-        if at >= 0:
-            del self._stack[at:]
-        return at >= 0
+        if at > 0:
+            self._close(at)
+        return at > 0
+
+    def _place(self, child: str | _Element, part_of_table: bool = False) -> None:
+        parent = self._open[-1]
+        if parent.tag not in LOOSE_IN or part_of_table or (isinstance(child, str) and child.isspace()):
+            parent.children.append(child)
+        else:
+            # While the table is open it is the last child of its parent.
+            parent = self._open[self._last(("table",), ())].parent
+            parent.children.insert(-1, child)
+        if isinstance(child, _Element):
+            child.parent = parent
+
+    def _begin(self, tag: str, part_of_table: bool = False) -> None:
+        element = _Element(tag, None)
+        self._place(element, part_of_table)
+        self._open.append(element)
+        self._counts[tag] += 1
+
+    def _end_paragraph(self) -> bool:
+        return self._end(self._last(("p",), SCOPES | {"button"}))
+
+    def _end_item(self, tags: frozenset[str]) -> None:
+        if not any(self._counts[x] for x in tags):
+            return
+        for at in range(len(self._open) - 1, 0, -1):
+            if self._open[at].tag in tags:
+                self._end(at)
+            elif self._open[at].tag not in SPECIAL or self._open[at].tag in ("address", "div", "p"):
+                continue
+            break
 
-    def _open_paragraph(self) -> None:
-        self._found.append([])
-        self._stack.append(("p", self._found[-1]))
+    def handle_decl(self, decl):
+        # Without a document type the page is in quirks mode, where a table may stand in a paragraph.
+        self._standard |= decl.lower().startswith("doctype")
 
     def handle_starttag(self, tag, attrs):
+        if self._plain or tag in OUTER:
+            return
         if self._raw:
             if tag == self._raw[0] == "template":
                 self._raw.append(tag)
             return
-        if tag in RAW_TEXT:
-            self._raw.append(tag)
-            return
-        if tag in CLOSES_PARAGRAPH:
-            self._end(self._last(("p",), SCOPES))
-        if tag in TABLE_PARTS:
-            table = self._last(("table",))
-            if table < 0:
+        chooser = self._last(("select",))
+        if chooser > 0:
+            if tag in ("input", "keygen", "textarea", "select") or tag in TABLE_PARTS or tag == "table":
+                self._end(chooser)
+                if tag == "select":
+                    return
+            elif tag not in ("option", "optgroup", "hr", "script", "template"):
                 return
-            inside = [k for k in range(table + 1, len(self._stack)) if self._stack[k][0] in TABLE_PARTS[tag]]
-            self._end(inside[0] if inside else -1)
-        if tag == "p":
-            self._open_paragraph()
+        if tag in ITEMS:
+            self._end_item(ITEMS[tag])
+        if tag in CLOSES_PARAGRAPH or (tag == "table" and self._standard):
+            self._end_paragraph()
+        if tag in HEADINGS and self._open[-1].tag in HEADINGS:
+            self._close(-1)
+        if tag == "button":
+            self._end(self._last(("button",)))
+        if tag in TABLE_PARTS:
+            around = self._last(TABLE_PARTS[tag], ())
+            if around < 0:
+                return  # no table is open
+            self._close(around + 1)
+            self._begin(tag, part_of_table=True)
+        elif tag in RAW_TEXT:
+            self._raw.append(tag)
         elif tag not in VOID_ELEMENTS:
-            self._stack.append((tag, None))
+            if tag == "table" and self._open[-1].tag in LOOSE_IN:
+                self._end(self._last(("table",), ()))
+            self._begin(tag)
+            self._plain = tag == "plaintext"
 
     def handle_startendtag(self, tag, attrs):
         # The slash has no meaning in HTML.
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
+        if self._plain or tag in OUTER:
+            return
         if self._raw:
             if tag == self._raw[-1]:
                 self._raw.pop()
         elif tag == "p":
-            if not self._end(self._last(("p",), SCOPES)):
-                self._open_paragraph()
-                self._stack.pop()
+            if not self._end_paragraph():
+                self._begin("p")
+                self._close(-1)
+        elif tag in HEADINGS:
+            self._end(self._last(HEADINGS))
         elif tag in FORMATTING:
-            at = self._last((tag,), SCOPES)
-            if at >= 0 and any(x in SPECIAL for x, _ in self._stack[at:]):
-                del self._stack[at]
+            at = self._last((tag,))
+            if at > 0 and any(x.tag in SPECIAL for x in self._open[at:]):
+                # The block inside stays open; only the formatting around it ends.
+                self._close(at, at + 1)
             else:
                 self._end(at)
         elif tag in TABLE_PARTS or tag == "table":
             self._end(self._last((tag,), {"table"}))
-        elif tag in SPECIAL:
-            self._end(self._last((tag,), SCOPES))
+        elif tag in ITEMS:
+            self._end(self._last((tag,), SCOPES | ({"ol", "ul"} if tag == "li" else set())))
+        elif tag in BLOCKS or tag in SCOPES or tag in ("button", "select"):
+            self._end(self._last((tag,)))
         else:
             self._end(self._last((tag,), SPECIAL))
 
     def handle_data(self, data):
-        if self._raw and self._raw[0] in HIDDEN:
-            return
-        for _, parts in self._stack:
-            if parts is not None:
-                parts.append(data)
+        if not (self._raw and self._raw[0] in HIDDEN):
+            self._place(data)
+
+    def paragraphs(self) -> list[str]:
+        """The text of every paragraph in document order, each with that of the paragraphs inside of it."""
+        found: list[list[str]] = []
+        waiting: list[tuple[str | _Element, tuple[list[str], ...]]] = [(self._open[0], ())]
+        while waiting:
+            node, inside = waiting.pop()
+            if isinstance(node, str):
+                for parts in inside:
+                    parts.append(node)
+                continue
+            if node.tag == "p":
+                found.append([])
+                inside = (*inside, found[-1])
+            waiting += [(child, inside) for child in reversed(node.children)]
+        return ["".join(parts) for parts in found]
 
 
 def paragraphs(html: str | None) -> list[str] | None:
     """Text of every ``<p>`` of a page in document order; None for a null page."""
     if html is None:
         return None
-    collector = _ParagraphCollector()
+    page = _PageTree()
     try:
-        collector.feed(html)
-        collector.close()
+        page.feed(html)
+        page.close()
     except Exception:
         # A tokenizer failure on broken markup keeps the paragraphs read up to it.
         pass
-    return collector.paragraphs
+    return page.paragraphs()
 
 
 def paragraph_batches(batches):

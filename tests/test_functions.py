@@ -170,6 +170,22 @@ def test_html_paragraphs():
     ("<p>a<button><p>b</p></button>c</p>", ["abc", "b"]),
     ("<noscript><p>n</p></noscript>", ["n"]),
     ("<div><p>a</div>b", ["a"]),
+    ("<h2><p>a</h3>b", ["a"]),
+    ("<p>a<h1>b<h2>c<p>d", ["a", "d"]),
+    ("<table><tr><td><p>x</p></td></tr><p>y</p></table>", ["y", "x"]),
+    ("<table><div><p>a</p></div><tr><td><p>b</table>", ["a", "b"]),
+    ("<table><tr><td><table><p>i</p></table><p>j</table><p>k", ["i", "j", "k"]),
+    ("<table></p><tr><td><p>q</table>", ["", "q"]),
+    ("<p>a<plaintext><p>b", ["a"]),
+    ("<!DOCTYPE html><p>a<table><tr><td>b</table>c", ["a"]),
+    ("<p>a<table>z<tr><td>b</table>c", ["azbc"]),
+    ("<p>a</body>b", ["ab"]),
+    ("<b><p>x</b>y</p>z", ["xy"]),
+    ("<select><p>x</select><p>y", ["y"]),
+    ("<ul><li><p>a<li><p>b</ul>", ["a", "b"]),
+    ("<div><p>a</section>b</div>c", ["ab"]),
+    ("<table>" + "<p>x" * 20_000, ["x"] * 20_000),
+    ("<div>" * 20_000 + "<p>x", ["x"]),
 ])
 def test_paragraphs_of_unusual_pages(page, expected):
     assert paragraphs(page) == expected
