@@ -19,6 +19,7 @@ from cinelake.llm.tokenizer_files import ByteTokenizer, PieceTokenizer
 from cinelake.session import checkpoint_dir
 
 BLOCK_BYTES = 8 << 20
+SLICE_BYTES = 1 << 18
 
 
 def shared_ends(first: np.ndarray, second: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -153,7 +154,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, block, held = Aligner(byte_file, piece_file), TaskContext.get().partitionId() << 32, 0
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SLICE_BYTES):
             size = batch.column("text").nbytes
             if held and held + size > BLOCK_BYTES:
                 block, held = block + 1, 0
