@@ -7,6 +7,7 @@ per word. All functions take whole texts; ``text_slices`` only bounds how many r
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 20
 HASH_BASE = 0x9E3779B97F4A7C15
 MASK = (1 << 64) - 1
+LONG_SPAN = 128  # longer spans are hashed and compared one by one
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -28,6 +30,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit:
             stop = max(start + 1, int(np.searchsorted(ends, base + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        # What the slices took goes back to the system, as other tasks' processes share the executor's memory.
+        pa.default_memory_pool().release_unused()
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,8 +73,44 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def _eight_bytes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bytes of every span of up to ``LONG_SPAN`` bytes, eight at a time: the spans that have some left, and those bytes."""
+    whole = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    kept = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
+    rows = np.flatnonzero(sizes <= LONG_SPAN)
+    for done in range(0, LONG_SPAN, 8):
+        rows = rows[sizes[rows] > done]
+        if not len(rows):
+            break
+        yield rows, whole[starts[rows] + done] & kept[np.minimum(sizes[rows] - done, 8)]
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span, equal for equal bytes wherever they stand; each step mixes in eight bytes."""
+    sizes = ends - starts
+    codes = mix(sizes.astype(np.uint64) * np.uint64(HASH_BASE))
+    for rows, part in _eight_bytes(data, starts, sizes):
+        codes[rows] = mix((codes[rows] ^ part) + np.uint64(HASH_BASE))
+    for k in np.flatnonzero(sizes > LONG_SPAN).tolist():
+        codes[k] = int.from_bytes(blake2b(data[starts[k] : ends[k]].tobytes(), digest_size=8).digest(), "little")
+    return codes
+
+
+def same_spans(data: np.ndarray, starts: np.ndarray, other: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether each span of ``data`` has the same bytes as that of ``other``, given spans of equal sizes."""
+    same = np.ones(len(sizes), bool)
+    for (rows, here), (_, there) in zip(_eight_bytes(data, starts, sizes), _eight_bytes(other, at, sizes)):
+        same[rows] &= here == there
+    for k in np.flatnonzero(sizes > LONG_SPAN).tolist():
+        same[k] = np.array_equal(data[starts[k] : starts[k] + sizes[k]], other[at[k] : at[k] + sizes[k]])
+    return same
+
+
 class SpanHasher:
-    """Polynomial prefix hashes of a byte array, from which the hash of any span takes constant time."""
+    """Polynomial prefix hashes of a byte array, from which the hash of any span takes constant time.
+
+    Different spans can be made to share such a hash, so equal hashes need a check of the bytes.
+    """
 
     def __init__(self) -> None:
         self.codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(HASH_BASE)) | np.uint64(1)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from cinelake.llm.arrays import SpanHasher, ragged_take, text_slices, utf8
+from cinelake.llm.arrays import ragged_take, same_spans, span_hashes, text_slices, utf8
 
 LONG_WORD = 4096
 WINDOW_TOKENS = 8
@@ -65,7 +65,7 @@ class TreeEncoder:
 
 
 class TextEncoder:
-    """Encodes columns of whole texts; keeps the ids of up to ``KNOWN_WORDS`` distinct words by their 64-bit hash."""
+    """Encodes columns of whole texts; keeps up to ``KNOWN_WORDS`` distinct words with their ids."""
 
     def __init__(self, tokenizer_file: str) -> None:
         # A task has its own core; the environment can still allow the library's threads.
@@ -78,12 +78,12 @@ class TextEncoder:
         self.added = {x.content: k for k, x in added.items()}
         self.tree_fits = not any(x.normalized or x.lstrip or x.rstrip or x.single_word for x in added.values())
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if added else None
-        self.hasher = SpanHasher()
         self._forget()
 
     def _forget(self) -> None:
         self.place: dict[int, int] = {}
         self.flat, self.sizes = np.empty(0, np.uint32), np.empty(0, np.int64)
+        self.words, self.word_sizes = np.empty(0, np.uint8), np.empty(0, np.int64)
 
     def _long_word(self, word: str) -> np.ndarray:
         if not self.tree_fits:
@@ -110,6 +110,8 @@ class TextEncoder:
         self.place.update(zip(codes, range(len(self.sizes), len(self.sizes) + len(words))))
         self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, ids), np.int64, len(ids))])
         self.flat = np.concatenate([self.flat, *ids])
+        self.words = np.concatenate([self.words, np.frombuffer(b"".join(words), np.uint8)])
+        self.word_sizes = np.concatenate([self.word_sizes, np.fromiter(map(len, words), np.int64, len(words))])
 
     @staticmethod
     def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -128,7 +130,7 @@ class TextEncoder:
             return np.empty(0, np.uint32), np.zeros(len(offsets), np.int64)
         starts = self._word_starts(data, offsets)
         ends = np.append(starts[1:], len(data))
-        codes, first, which = np.unique(self.hasher.spans(self.hasher.prefixes(data), starts, ends), return_index=True, return_inverse=True)
+        codes, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         codes = codes.tolist()
         if len(self.place) > KNOWN_WORDS:
             self._forget()
@@ -138,6 +140,17 @@ class TextEncoder:
             at = first[new]
             self._learn([body[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())], [codes[k] for k in new])
         rows = np.fromiter(map(self.place.__getitem__, codes), np.int64, len(codes))[which]
+        known, long = self.word_sizes[rows], ends - starts
+        same = known == long
+        same[same] = same_spans(data, starts[same], self.words, (np.cumsum(self.word_sizes) - self.word_sizes)[rows[same]], long[same])
+        if not same.all():
+            # Other words share the hash of a known one; they are learned under a number of their own.
+            body, others = data.tobytes(), {}
+            for k in np.flatnonzero(~same).tolist():
+                others.setdefault(body[starts[k] : ends[k]], []).append(k)
+            for number, places in enumerate(others.values(), len(self.sizes)):
+                rows[places] = number
+            self._learn(list(others), [-1 - k for k in range(len(self.sizes), len(self.sizes) + len(others))])
         sizes = self.sizes[rows]
         ids = ragged_take(self.flat, (np.cumsum(self.sizes) - self.sizes)[rows], sizes)
         return ids, np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, offsets)]

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm.arrays import SpanHasher, lower_ascii, mix, text_slices, utf8, word_spans
+from cinelake.llm.arrays import lower_ascii, mix, span_hashes, text_slices, utf8, word_spans
 from cinelake.session import checkpoint_dir
 
 DEPTH, TOP = 5, 2
@@ -37,12 +37,12 @@ PACKED = "part long, bucket int, body binary, n binary"
 END = 0
 
 
-def token_codes(column: pa.Array, hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray]:
+def token_codes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Codes and rows of the lower-cased words of each text; its end is a token too, with code ``END``."""
     data, offsets = utf8(column)
     data = lower_ascii(data)
     starts, ends, rows = word_spans(data, offsets)
-    codes = hasher.spans(hasher.prefixes(data), starts, ends).view(np.int64)
+    codes = span_hashes(data, starts, ends).view(np.int64)
     texts = np.arange(len(offsets) - 1)
     return np.concatenate([codes, np.full(len(texts), END)]), np.concatenate([rows, texts])
 
@@ -68,9 +68,9 @@ def byte_grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the distinct words of a partition before they are shuffled."""
-    hasher, held = SpanHasher(), []
+    held = []
     for batch in text_slices(batches):
-        held.append(np.unique(token_codes(batch.column("text"), hasher)[0], return_counts=True))
+        held.append(np.unique(token_codes(batch.column("text"))[0], return_counts=True))
         if len(held) == 8:
             held = [_merge(held)]
     codes, n = _merge(held) if held else (np.zeros(0, np.int64),) * 2
@@ -343,7 +343,7 @@ def score_texts(docs: DataFrame, trained: Column) -> DataFrame:
     dealt = spark.read.schema(PACKED).parquet(folder)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, (known, n) = SpanHasher(), common.value
+        known, n = common.value
         current, held, grams, chances = None, [], None, None
         for batch in batches:
             for row in range(len(batch)):
@@ -358,7 +358,7 @@ def score_texts(docs: DataFrame, trained: Column) -> DataFrame:
                     order, held = np.argsort(grams), []
                     grams, chances = grams[order], chances[order]
                 for texts in pa.ipc.open_stream(body.as_buffer()):
-                    codes, at_row = token_codes(texts.column("text"), hasher)
+                    codes, at_row = token_codes(texts.column("text"))
                     at, hit = _lookup(known, codes)
                     base = np.log10((n[at[hit]] + 0.1) / (n_tokens + 0.1 * (n_words + 1)))
                     found, of = byte_grams(texts.column("text"))
@@ -369,9 +369,9 @@ def score_texts(docs: DataFrame, trained: Column) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([texts.column("doc_id"), *map(pa.array, sums)], ["doc_id", "n_tokens", "n_known", "base", "score"])
 
     def rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, (known, _) = SpanHasher(), common.value
+        known, _ = common.value
         for batch in text_slices(batches):
-            codes, at_row = token_codes(batch.column("text"), hasher)
+            codes, at_row = token_codes(batch.column("text"))
             hit = _lookup(known, codes)[1]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(at_row[~hit])), pa.array(codes[~hit])], ["doc_id", "code"])
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cinelake.llm.arrays import SpanHasher, lower_ascii, mix, text_slices, utf8, word_spans
+from cinelake.llm.arrays import lower_ascii, mix, span_hashes, text_slices, utf8, word_spans
 from cinelake.llm.components import connected_components
 from cinelake.session import checkpoint_dir
 
@@ -19,14 +19,14 @@ BAND_ROWS = 3
 RANK_SHIFT = 26
 
 
-def shingle_sets(batch: pa.RecordBatch, words: int, hasher: SpanHasher) -> list[np.ndarray]:
+def shingle_sets(batch: pa.RecordBatch, words: int) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each row's text; a text with fewer words is one shingle."""
     data, offsets = utf8(batch.column("text"))
     data = lower_ascii(data)
     starts, ends, rows = word_spans(data, offsets)
-    codes = hasher.spans(hasher.prefixes(data), starts, ends)
+    codes = span_hashes(data, starts, ends)
     runs = codes.copy()
-    for k in range(1, words):
+    for k in range(1, min(words, len(runs))):
         runs[: len(runs) - k] = mix(runs[: len(runs) - k]) + codes[k:]
     bounds = np.searchsorted(rows, np.arange(len(offsets)))
     sets = []
@@ -69,9 +69,8 @@ def superminhash(sets: list[np.ndarray], registers: int = REGISTERS) -> np.ndarr
 
 def _signer(words: int):
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = SpanHasher()
         for batch in text_slices(batches):
-            sets = shingle_sets(batch, words, hasher)
+            sets = shingle_sets(batch, words)
             values = superminhash(sets).astype(np.uint64)
             bands = np.zeros((len(sets), REGISTERS // BAND_ROWS), np.uint64)
             for k in range(BAND_ROWS):
@@ -90,9 +89,8 @@ def _signer(words: int):
 
 def _set_reader(words: int):
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = SpanHasher()
         for batch in text_slices(batches):
-            sets = shingle_sets(batch, words, hasher)
+            sets = shingle_sets(batch, words)
             ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             items = pa.array(np.concatenate(sets).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), items)], ["node", "items"])

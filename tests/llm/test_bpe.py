@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from cinelake.llm import bpe, token_files
+from cinelake.llm import arrays, bpe, token_files
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 
@@ -66,3 +66,30 @@ def test_shards_hold_all_documents_in_order(spark, scratch_dir):
     assert [x.start for x in found] == np.cumsum([0, *[x.n_tokens for x in found[:-1]]]).tolist()
     token_files.write_shards(docs.limit(0), tokenizer_file(FILES[1]), 2, f"{scratch_dir}/empty")
     assert token_files.read_documents(spark, f"{scratch_dir}/empty").count() == 0
+
+
+def swapped_words(letters: int) -> tuple[str, str]:
+    """Two words made up to collide under a polynomial hash modulo a power of two."""
+    word = "a"
+    while len(word) < letters:
+        word += word.translate({97: 98, 98: 97})
+    return word, word.translate({97: 98, 98: 97})
+
+
+def test_words_made_to_share_a_hash_keep_their_own_ids(monkeypatch):
+    plain = Tokenizer.from_file(tokenizer_file(FILES[0]))
+    texts = [*swapped_words(1024), *swapped_words(64), "one two three", " two one", "xyz " * 50]
+    hashes = arrays.span_hashes(*spans_of(texts))
+    assert len(set(hashes[:4].tolist())) == 4
+    for collide in (False, True):
+        if collide:
+            monkeypatch.setattr(bpe, "span_hashes", lambda data, starts, ends: (ends - starts).astype(np.uint64) % 3)
+        encoder = bpe.TextEncoder(tokenizer_file(FILES[0]))
+        for part in (texts, texts[::-1], made_up_texts()[:200]):
+            ids, offsets = encoder.encode(pa.array(part, pa.string()))
+            assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [plain.encode(x or "", add_special_tokens=False).ids for x in part]
+
+
+def spans_of(texts: list[str]):
+    data, offsets = arrays.utf8(pa.array(texts))
+    return (data, *arrays.word_spans(data, offsets)[:2])

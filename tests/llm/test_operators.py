@@ -230,3 +230,21 @@ def test_pipeline_keeps_texts_when_no_language_is_known(spark, odd):
     rows = [(1, "plain words", None), (2, "漢字", None), (3, None, "en"), (4, "12 + 3", None), (5, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(x.doc_id for x in corpus_pipeline.keep_known_languages(spark, docs, odd).collect()) == [1, 2]
+
+
+def test_words_made_to_share_a_hash_are_told_apart(spark):
+    # Made up for the test: two words that collide under a polynomial hash modulo a power of two.
+    from test_bpe import swapped_words
+    a, b = swapped_words(1024)
+    docs = spark.createDataFrame([(1, f"{a} x"), (2, f"{b} x"), (3, a), (4, b)], "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == {1, 2, 3, 4}
+    scored = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id").isin(1, 3)).collect()}
+    assert scored[3].n_known == 2 and scored[4].n_known == 1
+
+
+def test_pipeline_keeps_columns_named_like_its_own(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet").withColumn("key", F.lit("mine")).withColumn("found_data", F.lit(7)).withColumn("Found_Language", F.lit(8))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, odd)
+        assert kept.columns == docs.columns
+        assert {tuple(r) for r in kept.select("key", "found_data", "Found_Language").collect()} == {("mine", 7, 8)}
