@@ -6,6 +6,7 @@ per word. All functions take whole texts; ``text_slices`` only bounds how many r
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 
@@ -19,6 +20,16 @@ MASK = (1 << 64) - 1
 LONG_SPAN = 128  # longer spans are hashed and compared one by one
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, as the processes of other tasks share the executor's.
+
+    Spark keeps Python workers for later tasks; without this they also keep the most that any task of theirs took.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc has it
+        trim(0)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in pieces with at most ``limit`` bytes of text each, or one row if that is longer."""
     for batch in batches:
@@ -30,8 +41,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit:
             stop = max(start + 1, int(np.searchsorted(ends, base + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
-        # What the slices took goes back to the system, as other tasks' processes share the executor's memory.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
