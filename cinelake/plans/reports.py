@@ -16,7 +16,7 @@ from cinelake.operators import nested, quality, sketches
 from cinelake.operators import pages as P
 from cinelake.operators.ranking import forward_fill, top_k_per_group
 from cinelake.plans import enrichment as E
-from cinelake.plans.jobs import STAGING, quarantined
+from cinelake.plans.jobs import LIVE, STAGING, quarantined
 from cinelake.functions.urls import DEFAULT_PREFIX
 from cinelake.plans.model import CLEANED_EXPORTS_SQL, FILM_ROWS_SQL, FilmModel, clean_exports
 from cinelake.sinks.publish import TableStore
@@ -32,6 +32,11 @@ def _staged_copy(spark: SparkSession, folder: str, name: str, table: DataFrame)
     return TableStore.for_input(spark, folder).publish(STAGING, {name: table})[name]
 
 
+def _published(spark: SparkSession, folder: str, name: str, table: DataFrame) -> DataFrame:
+    """Replace one live table of the input's store and return the committed copy."""
+    return TableStore.for_input(spark, folder).publish(LIVE, {name: table})[name]
+
+
 # List texts ---------------------------------------------------------------------
 
 def list_literal_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,13 +62,13 @@ def company_combination_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def genre_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct (genres_id, genres_name) pairs over all genres cells."""
-    return _model(spark, folder).dimension("genres")
+    """Publish the distinct (genres_id, genres_name) pairs over all genres cells."""
+    return _published(spark, folder, "genres", _model(spark, folder).dimension("genres"))
 
 
 def company_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct (production_companies_id, production_companies_name) pairs over all cells."""
-    return _model(spark, folder).dimension("production_companies")
+    """Publish the distinct (production_companies_id, production_companies_name) pairs over all cells."""
+    return _published(spark, folder, "production_companies", _model(spark, folder).dimension("production_companies"))
 
 
 def genre_bridge_staged(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,25 +83,25 @@ def company_bridge_staged(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def genre_combinations(spark: SparkSession, folder: str) -> DataFrame:
-    """Genre bridge: (genres_combinations_id, genres_id) per element."""
-    return _model(spark, folder).bridge("genres")
+    """Publish the genre bridge: (genres_combinations_id, genres_id) per element."""
+    return _published(spark, folder, "genres_combinations", _model(spark, folder).bridge("genres"))
 
 
 def company_combinations(spark: SparkSession, folder: str) -> DataFrame:
-    """Company bridge: (production_companies_combinations_id, production_companies_id) per element."""
-    return _model(spark, folder).bridge("production_companies")
+    """Publish the company bridge: (production_companies_combinations_id, production_companies_id) per element."""
+    return _published(spark, folder, "production_companies_combinations", _model(spark, folder).bridge("production_companies"))
 
 
 # Films --------------------------------------------------------------------------
 
 def movies_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The films table: one row per movie_id; a conflicting film fails the query."""
-    return _model(spark, folder).movies
+    """Publish the films table: one row per movie_id; a conflicting film fails the query."""
+    return _published(spark, folder, "movies", _model(spark, folder).movies)
 
 
 def movies_top_1000(spark: SparkSession, folder: str) -> DataFrame:
-    """The 1,000 films with the highest budget-to-revenue ratio, page columns empty."""
-    return _model(spark, folder).top
+    """Publish the 1,000 films with the highest budget-to-revenue ratio, page columns empty."""
+    return _published(spark, folder, "movies_top_1000", _model(spark, folder).top)
 
 
 def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -518,14 +523,14 @@ def film_abstract_match(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wiki_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Page facts of the top films whose page is valid."""
-    return E.wiki_rows(_top_matched(spark, folder)[1])
+    """Publish the page facts of the top films whose page is valid."""
+    return _published(spark, folder, "wiki", E.wiki_rows(_top_matched(spark, folder)[1]))
 
 
 def movies_top_1000_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    """The top table with url and abstract filled from the wiki rows."""
+    """Publish the top table with url and abstract filled from the wiki rows."""
     model, matched = _top_matched(spark, folder)
-    return E.fill_top(model.top, E.wiki_rows(matched))
+    return _published(spark, folder, "movies_top_1000", E.fill_top(model.top, E.wiki_rows(matched)))
 
 
 def enrichment_failures(spark: SparkSession, folder: str) -> DataFrame:
