@@ -184,29 +184,65 @@ def _film_batch(rows) -> pa.RecordBatch:
     )
 
 
-def film_row_batches(batches, wanted: str = FILM_CSV_NAME):
-    """``mapInArrow`` body: raw text rows of every member named ``wanted``."""
+# What turns a deflated zip member into a gzip file of its own, without unpacking it: this header, then checksum and size.
+GZIP_HEADER = b"\x1f\x8b\x08\0\0\0\0\0\0\xff"
+PACKED_SCHEMA = "source_path string, member_name string, gzipped boolean, content binary"
+_PACKED_ARROW = pa.schema([("source_path", pa.string()), ("member_name", pa.string()), ("gzipped", pa.bool_()), ("content", pa.binary())])
+
+
+def _packed_member(archive: zipfile.ZipFile, info: zipfile.ZipInfo, content: bytes) -> tuple[bool, bytes]:
+    """One zip member as it is stored, as a gzip file if it is deflated; other methods are unpacked."""
+    if info.compress_type != zipfile.ZIP_DEFLATED or info.flag_bits & 1:
+        return False, archive.read(info)
+    header = content[info.header_offset : info.header_offset + 30]
+    if header[:4] != b"PK\x03\x04":
+        raise zipfile.BadZipFile(f"no member at the place listed for {info.filename}")
+    start = info.header_offset + 30 + int.from_bytes(header[26:28], "little") + int.from_bytes(header[28:30], "little")
+    ending = info.CRC.to_bytes(4, "little") + (info.file_size & 0xFFFFFFFF).to_bytes(4, "little")
+    return True, GZIP_HEADER + content[start : start + info.compress_size] + ending
+
+
+def packed_member_batches(batches, wanted: str = FILM_CSV_NAME):
+    """``mapInArrow`` body: every logical file named ``wanted``, still packed, one to a batch."""
     for batch in batches:
-        cols = batch.to_pydict()
-        for path, action, content in zip(cols["path"], cols["action"], cols["content"]):
-            for name, opener, _ in _open_members(path, action, content):
-                if _base(name) != wanted:
-                    continue
-                with opener() as raw:
-                    text = io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline="")
-                    rows = []
-                    for record_no, values in read_film_csv(text):
-                        rows.append((path, name, record_no, *values))
-                        if len(rows) >= BATCH_ROWS:
-                            yield _film_batch(rows)
-                            rows = []
-                    if rows:
+        for path, action, cell in zip(batch.column("path").to_pylist(), batch.column("action").to_pylist(), batch.column("content")):
+            content = cell.as_py()
+            if action == "unzip":
+                archive = zipfile.ZipFile(io.BytesIO(content))
+                found = ((x.filename, *_packed_member(archive, x, content)) for x in archive.infolist() if _base(x.filename) == wanted)
+            else:
+                name = _base(path)[: -len(".gz")] if action == "gunzip" else _base(path)
+                found = [(name, action == "gunzip", content)] if name == wanted else []
+            for name, gzipped, body in found:
+                yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip((path, name, gzipped, body), _PACKED_ARROW)], schema=_PACKED_ARROW)
+
+
+def film_row_batches(batches):
+    """``mapInArrow`` body: raw text rows of packed film CSVs."""
+    for batch in batches:
+        for path, name, gzipped, content in zip(*(batch.column(x) for x in _PACKED_ARROW.names)):
+            raw = io.BytesIO(content.as_py())
+            path, name = path.as_py(), name.as_py()
+            with gzip.GzipFile(fileobj=raw) if gzipped.as_py() else raw as stream:
+                text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
+                rows = []
+                for record_no, values in read_film_csv(text):
+                    rows.append((path, name, record_no, *values))
+                    if len(rows) >= BATCH_ROWS:
                         yield _film_batch(rows)
+                        rows = []
+                if rows:
+                    yield _film_batch(rows)
 
 
 def film_rows(files: DataFrame) -> DataFrame:
-    """Raw text rows of every film metadata CSV in the landing folder, plain, gzipped or zipped."""
-    return _with_actions(files).mapInArrow(film_row_batches, FILM_ROW_SCHEMA)
+    """Raw text rows of every film metadata CSV in the landing folder, plain, gzipped or zipped.
+
+    The task that holds an archive only cuts out its film CSVs, still compressed. They are then dealt over tasks, so that
+    the members of one archive are unpacked and read side by side.
+    """
+    packed = _with_actions(files).mapInArrow(packed_member_batches, PACKED_SCHEMA)
+    return packed.repartition("source_path", "member_name").mapInArrow(film_row_batches, FILM_ROW_SCHEMA)
 
 
 def _child_text(doc, tag: str):

@@ -163,3 +163,36 @@ def test_landing_refresh_publishes_enriched_top(spark, sf001):
     rows = L.landing_refresh(spark, sf001).collect()
     assert 0 < len(rows) <= 1000
     assert {"url", "abstract", "budget_revenue_ratio"} <= set(rows[0].asDict())
+
+
+def test_members_of_one_archive_are_read_by_several_tasks(spark):
+    from pyspark.sql import functions as F
+
+    data = FILM_CSV.encode()
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as z:
+        for k in range(12):
+            method = (zipfile.ZIP_DEFLATED, zipfile.ZIP_STORED, zipfile.ZIP_BZIP2)[k % 3]
+            z.writestr(f"part {k}/movies_metadata.csv", data, compress_type=method)
+        z.writestr("credits.csv", b"x")
+    files = _files(spark, [("a.zip", buffer.getvalue())])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = landing.film_rows(files).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    plain = _rows(landing.film_rows(_files(spark, [("movies_metadata.csv", data)])))
+    assert len({r.task for r in found}) > 2 and len({r.member_name for r in found}) == 12
+    for name in {r.member_name for r in found}:
+        assert sorted(tuple(r)[2:-1] for r in found if r.member_name == name) == plain
+
+
+@pytest.mark.parametrize("method", [zipfile.ZIP_DEFLATED, zipfile.ZIP_STORED])
+def test_a_damaged_member_fails_the_read(spark, method):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as z:
+        z.writestr("movies_metadata.csv", FILM_CSV.encode(), compress_type=method)
+    content = bytearray(buffer.getvalue())
+    content[80:84] = b"\0\1\2\3"
+    with pytest.raises(Exception):
+        landing.film_rows(_files(spark, [("a.zip", bytes(content))])).collect()
