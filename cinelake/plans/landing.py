@@ -11,6 +11,7 @@ from cinelake.plans.jobs import STAGING, staging_tables
 from cinelake.plans.model import FilmModel, clean_exports
 from cinelake.sinks.publish import TableStore
 from cinelake.sources import landing, tables
+from cinelake.sources.csv_blocks import read_film_csvs
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,10 +41,21 @@ def landing_abstract_docs(spark: SparkSession, folder: str) -> DataFrame:
 def run_landing_ingest(spark: SparkSession, files: DataFrame, store: TableStore) -> DataFrame:
     """Catalog (failing on unknown suffixes), unpack, read and clean; publish the staging tables."""
     landing.require_no_rejects(landing.catalog(files))
-    # An archive is read by one task; spreading its rows keeps a huge landing file
-    # from holding every later step on that task. The rows feed every staging table,
-    # so the archives are read once (a lost executor re-reads them deterministically).
-    rows = landing.film_rows(files).repartition("source_path", "record_no").persist(StorageLevel.MEMORY_AND_DISK)
+    return _stage_rows(spark, landing.film_rows(files), store)
+
+
+def run_folder_ingest(spark: SparkSession, landing_folder: str, store: TableStore) -> DataFrame:
+    """The landing ingest for files on storage: archives are unpacked, and plain CSVs read by blocks, however large."""
+    landing.require_no_rejects(landing.catalog(landing.read_landing_folder(spark, landing_folder)))
+    archives = landing.read_landing_folder(spark, landing_folder, "*.{zip,gz}")
+    return _stage_rows(spark, landing.film_rows(archives).unionByName(read_film_csvs(spark, landing_folder)), store)
+
+
+def _stage_rows(spark: SparkSession, found: DataFrame, store: TableStore) -> DataFrame:
+    # Spreading the rows keeps a huge landing file from holding every later step on the task
+    # that read it. They feed every staging table, so the files are read once (a lost executor
+    # re-reads them deterministically).
+    rows = found.repartition("source_path", "record_no").persist(StorageLevel.MEMORY_AND_DISK)
     staged = clean_exports(rows, ("source_path", "record_no"))
     model = FilmModel(spark, staged)
     as_exports = rows.withColumn("export_file", F.col("source_path")).withColumn("line_no", F.col("record_no"))

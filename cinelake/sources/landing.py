@@ -177,7 +177,7 @@ _FILM_ROW_ARROW = pa.schema(
 )
 
 
-def _film_batch(rows) -> pa.RecordBatch:
+def film_batch(rows) -> pa.RecordBatch:
     columns = list(zip(*rows)) if rows else [[] for _ in _FILM_ROW_ARROW]
     return pa.RecordBatch.from_arrays(
         [pa.array(list(c), type=f.type) for c, f in zip(columns, _FILM_ROW_ARROW)], schema=_FILM_ROW_ARROW
@@ -229,10 +229,10 @@ def film_row_batches(batches):
                 for record_no, values in read_film_csv(text):
                     rows.append((path, name, record_no, *values))
                     if len(rows) >= BATCH_ROWS:
-                        yield _film_batch(rows)
+                        yield film_batch(rows)
                         rows = []
                 if rows:
-                    yield _film_batch(rows)
+                    yield film_batch(rows)
 
 
 def film_rows(files: DataFrame) -> DataFrame:
@@ -332,13 +332,14 @@ def relative_path(path_col, folder: str):
     return F.regexp_extract(path_col, "^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?/*" + quoted + "(.*)$", 1)
 
 
-def read_landing_folder(spark, folder: str) -> DataFrame:
+def read_landing_folder(spark, folder: str, names: str = "*") -> DataFrame:
     """The files under ``folder`` (any depth) as landing rows: relative path, time, length, bytes.
 
     Uses Spark's binaryFile source, which lists and splits the files over
-    tasks; ``content`` is read only by the steps that select it.
+    tasks; ``content`` is read only by the steps that select it. ``names`` is a
+    pattern that file names must match.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", names).load(folder)
     return files.select(
         relative_path(F.col("path"), folder).alias("path"),
         F.col("modificationTime").alias("modification_time"), "length", "content",
