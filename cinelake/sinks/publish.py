@@ -10,6 +10,7 @@ nothing. Old runs are kept; nothing is deleted.
 Layout under ``root``::
 
     <namespace>/<table>/run=<run_id>/part-*.parquet
+    <namespace>/<table>/run=<run_id>/<column>=<part>/part-*.parquet    tables replaced part by part
     <namespace>/_commits/<run_id>/part-*.json    one row per (run_id, table, path)
 
 Each run commits to a folder of its own, so concurrent runs cannot disturb each other's commits.
@@ -81,10 +82,21 @@ class TableStore:
             raise KeyError(f"no committed table {namespace}.{missing[0]} under {self.root}")
         return {x: self.spark.read.parquet(paths[x]) for x in names}
 
+    def read_parts(self, paths: dict[str, str], name: str, wanted: list | None = None) -> DataFrame | None:
+        """The rows of a table published in parts, all or the ``wanted`` ones, or None if there are none.
+
+        ``paths`` comes from ``current_paths``, so that several tables can be read as of one commit.
+        """
+        names = [x for x in paths if x.startswith(f"{name}/")] if wanted is None else [f"{name}/{x}" for x in wanted]
+        found = [paths[x] for x in names if x in paths]
+        return self.spark.read.parquet(*found) if found else None
+
     def register_views(self, namespace: str, prefix: str = "") -> list[str]:
         """Register every current table of ``namespace`` as a temporary view for ``spark.sql``."""
         names = []
         for name, path in sorted(self.current_paths(namespace).items()):
+            if "/" in name:  # one part of a table
+                continue
             self.spark.read.parquet(path).createOrReplaceTempView(prefix + name)
             names.append(prefix + name)
         return names
@@ -94,9 +106,13 @@ class TableStore:
         namespace: str,
         tables: dict[str, DataFrame],
         check: Callable[[dict[str, DataFrame]], None] | None = None,
+        parts: dict[str, str] | None = None,
     ) -> dict[str, DataFrame]:
         """Write every table, run ``check`` on the written copies, then commit them together.
 
+        ``parts`` names, for tables that are replaced part by part, the column that holds each row's part.
+        Parts without a row in the given table keep their committed rows; ``read_parts`` reads them all.
+
         Tables are written in the given order, so a later table may be built
         from an earlier written one (pass a callable instead of a DataFrame;
         it receives the tables written so far). ``check`` raises to abort;
@@ -108,9 +124,14 @@ class TableStore:
         for name, table in tables.items():
             df = table(written) if callable(table) else table
             path = f"{self.root}/{namespace}/{name}/run={run_id}"
-            df.write.mode("errorifexists").parquet(path)
-            paths[name] = path
+            column = (parts or {}).get(name)
+            df.write.mode("errorifexists").parquet(path, partitionBy=column)
             written[name] = self.spark.read.parquet(path)
+            if column is None:
+                paths[name] = path
+            else:
+                replaced = written[name].select(column).distinct().collect()
+                paths |= {f"{name}/{part}": f"{path}/{column}={part}" for (part,) in replaced}
         if check is not None:
             check(written)
         now = time.strftime("%Y-%m-%d %H:%M:%S", time.gmtime())
