@@ -65,6 +65,17 @@ def ordinal_within(
     )
 
 
+def exact_median(df: DataFrame, column: str, key: str) -> float | None:
+    """The median of a column, the mean of the middle two for an even number of values; None without values.
+
+    The values are sorted over all partitions and only the middle ones are read, so no task holds them all.
+    Equal values are spread by ``key``.
+    """
+    ranked = ordinal_within(df.where(F.col(column).isNotNull()).select(column, key), [], [column, key], "_nth")
+    count = ranked.count()
+    return ranked.where(F.col("_nth").isin((count + 1) // 2, count // 2 + 1)).agg(F.avg(column)).first()[0]
+
+
 def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
     """The first ``k`` rows in ``order``; planned as TakeOrderedAndProject (no global sort)."""
     return df.orderBy(*order).limit(k)

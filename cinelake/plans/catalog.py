@@ -1,4 +1,4 @@
-"""Jobs on the film exports beyond the films table: history, search index and revenue estimates."""
+"""Jobs on the film exports beyond the films table: history, search index, estimates, outliers and pages to fetch."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions import cleaning as C
+from cinelake.functions.urls import DEFAULT_PREFIX, title_url
 from cinelake.operators import history, text_index
+from cinelake.operators.ranking import exact_median, ordinal_within
 from cinelake.operators.regression import with_prediction
 from cinelake.plans.jobs import LIVE
-from cinelake.plans.model import CLEANED_EXPORTS_SQL, FilmModel, clean_exports, sql_nulled
+from cinelake.plans.model import CLEANED_EXPORTS_SQL, RATIO_SQL, FilmModel, clean_exports, sql_nulled
 from cinelake.sinks.publish import TableStore
 from cinelake.sources import tables
 
@@ -17,6 +19,8 @@ RECORD_ORDER = ["exported_at", "export_file", "line_no"]
 HISTORY_VALUES = ["title", "budget", "revenue", "release_date", "rating", "genres", "production_companies", "overview"]
 # ln(revenue / budget) beyond this does not come from real amounts; it keeps estimates finite.
 LOG_RATIO_LIMIT = 100.0
+# Films whose budget and revenue lie further apart than this many spreads from the usual are outliers.
+DEVIATION_LIMIT = 5.0
 
 
 def film_records(raw: DataFrame) -> DataFrame:
@@ -68,6 +72,58 @@ def revenue_estimates(spark: SparkSession, folder: str) -> DataFrame:
     return estimate_revenues(FilmModel.from_folder(spark, folder).movies.select("movie_id", "budget", "revenue", "rating"))
 
 
+def latest_films(spark: SparkSession, folder: str, values: list[str]) -> DataFrame:
+    """``movie_id`` and the ``values`` of each film's last version."""
+    return history.last_values(film_records(tables.film_export_texts(spark, folder)), "movie_id", RECORD_ORDER, values)
+
+
+def outlying_amounts(films: DataFrame, limit: float = DEVIATION_LIMIT) -> DataFrame:
+    """Films of ``films(movie_id, budget, revenue)`` whose amounts do not fit together, with their ``deviation``.
+
+    Judged are films with both amounts above 0, by the logarithm of budget over revenue: its distance from
+    the median, in median distances. Above 0 the budget is high for the revenue. If half of all films
+    have the same quotient there is no scale to judge by, and no film is returned.
+    """
+    quotient = F.col("budget").cast("double") / F.col("revenue").cast("double")
+    judged = films.where("budget > 0 and revenue > 0").select("movie_id", "budget", "revenue", F.ln(quotient).alias("log_ratio"))
+    centre = exact_median(judged, "log_ratio", "movie_id")
+    away = judged.withColumn("away", F.col("log_ratio") - F.lit(centre).cast("double"))
+    spread = exact_median(away.withColumn("distance", F.abs("away")), "distance", "movie_id")
+    deviation = F.col("away") / F.lit(spread or None).cast("double")
+    return away.select("movie_id", "budget", "revenue", deviation.alias("deviation")).where(F.abs("deviation") > limit)
+
+
+def amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Films with a budget or revenue that is probably wrong, such as one given in millions."""
+    return outlying_amounts(latest_films(spark, folder, ["budget", "revenue"]).checkpoint())
+
+
+def pages_to_fetch(films: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The article URLs of ``films(title, budget, revenue)`` to fetch next, numbered by ``position``.
+
+    Due are URLs never fetched and those whose latest fetch failed for a reason that may pass: no answer, too many
+    requests or a server error. URLs of films with the highest budget for their revenue come first.
+    """
+    ratio = C.budget_revenue_ratio(F.col("budget"), F.col("revenue"))
+    wanted = films.where("title is not null").select(title_url(F.col("title")).alias("url"), ratio.alias("ratio"))
+    wanted = wanted.groupBy("url").agg(F.count("*").alias("films"), F.max("ratio").alias("ratio"))
+    fetched = snapshots.select("url", "fetched_at", "status").dropDuplicates(["url", "fetched_at"]).groupBy("url").agg(
+        F.count("*").alias("fetches"), F.max_by("status", "fetched_at").alias("last_status"), F.max("fetched_at").alias("last_fetched_at")
+    )
+    may_pass = F.col("last_status").isNull() | (F.col("last_status") == 429) | (F.col("last_status") >= 500)
+    due = wanted.join(fetched, "url", "left").where(may_pass)
+    due = due.withColumns({"unrated": F.col("ratio").isNull(), "falling": -F.col("ratio"), "fetches": F.coalesce("fetches", F.lit(0))})
+    queue = ordinal_within(due, [], ["unrated", "falling", "url"], "position")
+    return queue.select("position", "url", "films", "fetches", "last_status", "last_fetched_at")
+
+
+def page_fetch_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish which article pages to fetch next and in what order, so that repeated runs reach every film."""
+    films = latest_films(spark, folder, ["title", "budget", "revenue"])
+    queue = pages_to_fetch(films, tables.page_snapshots(spark, folder))
+    return TableStore.for_input(spark, folder).publish(LIVE, {"page_fetch_queue": queue})["page_fetch_queue"]
+
+
 # Reference SQL (DuckDB): every version of each film, from the raw exports.
 _VALUES_SQL = ", ".join(HISTORY_VALUES)
 FILM_HISTORY_SQL = f"""
@@ -84,3 +140,29 @@ SELECT movie_id, CAST(row_number() OVER film AS INTEGER) AS version, {_VALUES_SQ
   exported_at AS valid_from, lead(exported_at) OVER film AS valid_to
 FROM starts WINDOW film AS (PARTITION BY movie_id ORDER BY exported_at, export_file, line_no)
 """
+
+# Reference SQL (DuckDB): films whose budget and revenue do not fit together.
+AMOUNT_OUTLIERS_SQL = f"""
+WITH judged AS (
+  SELECT movie_id, budget, revenue, ln(CAST(budget AS DOUBLE) / CAST(revenue AS DOUBLE)) AS x
+  FROM ({FILM_HISTORY_SQL}) AS versions WHERE valid_to IS NULL AND budget > 0 AND revenue > 0
+), centre AS (SELECT median(x) AS c FROM judged),
+spread AS (SELECT median(abs(x - c)) AS s FROM judged, centre)
+SELECT movie_id, budget, revenue, (x - c) / s AS deviation
+FROM judged, centre, spread WHERE s > 0 AND abs((x - c) / s) > {DEVIATION_LIMIT}
+"""
+
+# Reference SQL (DuckDB): the article URLs to fetch next.
+PAGE_FETCH_QUEUE_SQL = f"""
+WITH wanted AS (
+  SELECT '{DEFAULT_PREFIX}' || replace(title, ' ', '_') AS url, count(*) AS films, max({RATIO_SQL}) AS ratio
+  FROM ({FILM_HISTORY_SQL}) AS versions WHERE valid_to IS NULL AND title IS NOT NULL GROUP BY 1
+), latest AS (
+  SELECT url, status, fetched_at, count(*) OVER (PARTITION BY url) AS fetches
+  FROM (SELECT DISTINCT url, fetched_at, status FROM page_snapshots) AS fetched
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) = 1
+)
+SELECT row_number() OVER (ORDER BY ratio DESC NULLS LAST, url) AS position, url, films, coalesce(fetches, 0) AS fetches,
+  status AS last_status, fetched_at AS last_fetched_at
+FROM wanted LEFT JOIN latest USING (url) WHERE status IS NULL OR status = 429 OR status >= 500
+"""

@@ -89,3 +89,13 @@ def test_revenue_estimates_of_the_films_table(spark, sf001):
     x, y = (np.array([p[k] for p in pairs]) for k in (1, 2))
     line = np.mean((np.polyval(np.polyfit(x, y, 1), x) - y) ** 2)
     assert np.mean([(found[p[0]] - p[2]) ** 2 for p in pairs]) <= 1.1 * line
+
+
+def test_outliers_need_a_scale_and_both_amounts(spark):
+    # Films made up for the test: quotients around 1, one budget in single units, then films without an amount.
+    rows = [(k, 100.0 + k, 100.0) for k in range(9)] + [(50, 1e8, 100.0), (60, None, 5.0), (61, 5.0, 0.0), (62, -5.0, 5.0)]
+    films = spark.createDataFrame(rows, "movie_id long, budget double, revenue double")
+    assert [(r.movie_id, r.deviation > 0) for r in catalog.outlying_amounts(films).collect()] == [(50, True)]
+    alike = films.selectExpr("movie_id", "if(movie_id = 50, 1e8, 1e0) budget", "1e0 revenue")
+    assert catalog.outlying_amounts(alike).count() == 0
+    assert catalog.outlying_amounts(films.limit(0)).count() == 0

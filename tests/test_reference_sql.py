@@ -7,6 +7,8 @@ from compare import diff, duck, rows_of_duck, rows_of_spark
 
 PAIRS = {
     "film_history": (catalog.film_history, catalog.FILM_HISTORY_SQL),
+    "amount_outliers": (catalog.amount_outliers, catalog.AMOUNT_OUTLIERS_SQL),
+    "page_fetch_queue": (catalog.page_fetch_queue, catalog.PAGE_FETCH_QUEUE_SQL),
     "staged_films": (jobs.staged_films, jobs.STAGED_FILMS_SQL),
     "yearly_profile": (reports.yearly_profile, reports.YEARLY_PROFILE_SQL),
     "title_urls": (reports.title_urls, reports.TITLE_URLS_SQL),
@@ -25,7 +27,7 @@ PAIRS = {
 # Queries that do not go through the films table, so they also run on the odd copy,
 # whose films have conflicting versions.
 WITHOUT_FILMS = [
-    "film_history",
+    "film_history", "amount_outliers", "page_fetch_queue",
     "staged_films", "export_file_profile", "late_export_files", "shifted_row_quarantine",
     "release_year_forward_fill", "page_latest", "fetch_status_summary", "dump_by_url",
     "dump_duplicate_urls", "landing_catalog",
