@@ -1,6 +1,7 @@
 """Byte-pair encoding and decoding of whole texts with a tokenizer file, identical to encoding each text at once.
 
-A text is cut where white space begins, which no token spans, and every distinct word is encoded once.
+A text is cut where white space begins and between a letter and a mark after it, which no token spans, and every
+distinct word is encoded once. Words count as equal if they differ only in what the tokenizer ignores.
 Words too long for that, such as text in a script without spaces, are encoded by tree concatenation: pieces
 are encoded side by side, then neighbours are joined by encoding a window around the joint again, widened
 until it agrees with the tokens on both sides. A sequence of tokens is the encoding of its text exactly if every
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -78,8 +80,21 @@ class TextEncoder:
         self.added = {x.content: k for k, x in added.items()}
         self.tree_fits = not any(x.normalized or x.lstrip or x.rstrip or x.single_word for x in added.values())
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if added else None
+        self._find_rules()
         self._forget()
 
+    def _find_rules(self) -> None:
+        """Which marks end a word after a letter, and whether the tokenizer ignores case and leading white space."""
+
+        def parts(text: str) -> list[str]:
+            return [x for x, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)] if self.tokenizer.pre_tokenizer else [text]
+
+        self.letters, self.marks = np.zeros(256, bool), np.zeros(256, bool)
+        self.letters[list(string.ascii_letters.encode())] = True
+        self.marks[[ord(x) for x in string.punctuation if parts(f"a{x}b")[0] == "a"]] = True
+        self.ignores_space = parts(" a") == parts("a")
+        self.ignores_case = bool(self.tokenizer.normalizer) and self.tokenizer.normalizer.normalize_str("A") == "a"
+
     def _forget(self) -> None:
         self.place: dict[int, int] = {}
         self.flat, self.sizes = np.empty(0, np.uint32), np.empty(0, np.int64)
@@ -115,21 +130,41 @@ class TextEncoder:
 
     @staticmethod
     def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Where ASCII white space begins after anything but other white space, and where texts begin."""
+        """Marks the bytes where ASCII white space begins after anything but other white space, and where texts begin."""
         space = (data == 32) | ((data >= 9) & (data <= 13))
         found = np.flatnonzero(space[1:] & ~space[:-1]) + 1
         a, b, c = (np.where(found >= k, data[found - k], 0) for k in (3, 2, 1))
         wide = (a == 0xE2) & ((b == 0x80) | (b == 0x81)) | (c == 0x80) & ((a == 0xE3) & (b == 0x80) | (a == 0xE1) & (b == 0x9A))
         other = wide | (b == 0xC2) & ((c == 0x85) | (c == 0xA0)) | (c >= 0x1C) & (c <= 0x1F)
-        return np.union1d(found[~other], offsets[:-1][np.diff(offsets) > 0])
+        begins = np.zeros(len(data), bool)
+        begins[found[~other]] = begins[offsets[:-1][np.diff(offsets) > 0]] = True
+        return begins
+
+    def _without_ignored(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes and word starts without differences in case and leading white space that the tokenizer ignores."""
+        if self.ignores_space:
+            solid = np.append(np.flatnonzero((data != 32) & ((data < 9) | (data > 13))), len(data))
+            starts = np.minimum(solid[np.searchsorted(solid, starts)], np.append(starts[1:], len(data)))
+        if self.ignores_case:
+            # A letter before other than ASCII may take an accent from it, which some letters do in one case only.
+            capital = (data >= 65) & (data <= 90) & np.append(data[1:] < 128, True)
+            data = data + 32 * capital.astype(np.uint8)
+        return data, starts
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and the offset of each text in them (one more than rows)."""
         data, offsets = utf8(column)
         if not len(data):
             return np.empty(0, np.uint32), np.zeros(len(offsets), np.int64)
-        starts = self._word_starts(data, offsets)
-        ends = np.append(starts[1:], len(data))
+        begins = self._word_starts(data, offsets)
+        lowered = data.tobytes().lower()
+        if any(x.lower().encode() in lowered for x in self.added):  # those are found before words are cut
+            cuts = starts = np.flatnonzero(begins)
+        else:
+            begins[1:] |= self.letters[data[:-1]] & self.marks[data[1:]]
+            cuts = np.flatnonzero(begins)
+            data, starts = self._without_ignored(data, cuts)
+        ends = np.append(cuts[1:], len(data))
         codes, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         codes = codes.tolist()
         if len(self.place) > KNOWN_WORDS:
@@ -153,7 +188,7 @@ class TextEncoder:
             self._learn(list(others), [-1 - k for k in range(len(self.sizes), len(self.sizes) + len(others))])
         sizes = self.sizes[rows]
         ids = ragged_take(self.flat, (np.cumsum(self.sizes) - self.sizes)[rows], sizes)
-        return ids, np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, offsets)]
+        return ids, np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(cuts, offsets)]
 
 
 class ByteDecoder:
