@@ -58,9 +58,11 @@ def contained_items(docs: DataFrame, items: DataFrame, words: int = 5, containme
 
     sketches = parts.where("sketched").select("size_class", "item_id", "hash")
     ceilings = dict(sketches.groupBy("size_class").agg(F.max("hash")).collect())
-    below = F.col("hash") <= F.lit(max(ceilings.values(), default=-(2**63)))
-    found = _shingles(docs, "doc_id", words).select("doc_id", "hash").where(below)
-    candidates = found.join(_small(sketches, n_parts), "hash").select("doc_id", "item_id").distinct().checkpoint()
+    below = [F.when(F.col("hash") <= F.lit(top), F.lit(size_class)) for size_class, top in ceilings.items()]
+    classes = F.array_compact(F.array(F.lit(None).cast("long"), *below))
+    found = _shingles(docs, "doc_id", words).where(F.col("hash") <= F.lit(max(ceilings.values(), default=-(2**63))))
+    found = found.select("doc_id", "hash", F.explode(classes).alias("size_class"))
+    candidates = found.join(_small(sketches, n_parts), ["size_class", "hash"]).select("doc_id", "item_id").distinct().checkpoint()
 
     suspects = candidates.select("doc_id").distinct()
     texts = docs.join(_small(suspects, candidates.count()), "doc_id", "left_semi")
