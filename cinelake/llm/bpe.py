@@ -14,6 +14,7 @@ import os
 import re
 import string
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -120,11 +121,12 @@ class TextEncoder:
         for start in range(0, len(short), WORDS_AT_ONCE):
             part = short[start : start + WORDS_AT_ONCE]
             for k, found in zip(part, self.tokenizer.encode_batch_fast([texts[k] for k in part], add_special_tokens=False)):
-                ids[k] = np.array(found.ids, np.uint32)
+                ids[k] = found.ids
         ids = [self._long_word(text) if x is None else x for x, text in zip(ids, texts)]
         self.place.update(zip(codes, range(len(self.sizes), len(self.sizes) + len(words))))
-        self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, ids), np.int64, len(ids))])
-        self.flat = np.concatenate([self.flat, *ids])
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))])
         self.words = np.concatenate([self.words, np.frombuffer(b"".join(words), np.uint8)])
         self.word_sizes = np.concatenate([self.word_sizes, np.fromiter(map(len, words), np.int64, len(words))])
 
