@@ -14,7 +14,7 @@ import os
 import re
 import string
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from cinelake.llm.arrays import ragged_take, same_spans, span_hashes, text_slices, utf8
+from cinelake.llm.tokenizer_files import WordTokenizer
 
 LONG_WORD = 4096
 WINDOW_TOKENS = 8
@@ -76,7 +77,7 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.tree = TreeEncoder(self.tokenizer)
+        self.tree, self.by_word = TreeEncoder(self.tokenizer), WordTokenizer.read(tokenizer_file)
         added = self.tokenizer.get_added_tokens_decoder()
         self.added = {x.content: k for k, x in added.items()}
         self.tree_fits = not any(x.normalized or x.lstrip or x.rstrip or x.single_word for x in added.values())
@@ -114,19 +115,30 @@ class TextEncoder:
             parts += [self.tree.encode(x) for x, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(part) if x]
         return np.concatenate([np.array(x, np.uint32) for x in parts]) if parts else np.empty(0, np.uint32)
 
-    def _learn(self, words: list[bytes], codes: list[int]) -> None:
-        texts = [x.decode("utf-8") for x in words]
-        short = [k for k, x in enumerate(words) if len(x) <= LONG_WORD]
-        ids: list = [None] * len(words)
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words one after another, and the number of each."""
+        ids: list = [None] * len(texts)
+        short = [k for k, x in enumerate(texts) if len(x) <= LONG_WORD]
         for start in range(0, len(short), WORDS_AT_ONCE):
             part = short[start : start + WORDS_AT_ONCE]
             for k, found in zip(part, self.tokenizer.encode_batch_fast([texts[k] for k in part], add_special_tokens=False)):
                 ids[k] = found.ids
         ids = [self._long_word(text) if x is None else x for x, text in zip(ids, texts)]
-        self.place.update(zip(codes, range(len(self.sizes), len(self.sizes) + len(words))))
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))])
+        return np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum())), sizes
+
+    def _learn(self, words: list[bytes], codes: list[int]) -> None:
+        texts = [x.decode("utf-8") for x in words]
+        if self.by_word:
+            sure = [len(x) <= LONG_WORD and not self.by_word.unsure(x) for x in texts]
+            found = [self.by_word.encode(list(compress(texts, sure))), self._ids([x for x, y in zip(texts, sure) if not y])]
+            ids, sizes = map(np.concatenate, zip(*found))
+            at = np.argsort(np.argsort(~np.array(sure), kind="stable"))  # back to the order of the words
+            ids, sizes = ragged_take(ids, (np.cumsum(sizes) - sizes)[at], sizes[at]), sizes[at]
+        else:
+            ids, sizes = self._ids(texts)
+        self.place.update(zip(codes, range(len(self.sizes), len(self.sizes) + len(words))))
+        self.sizes, self.flat = np.concatenate([self.sizes, sizes]), np.concatenate([self.flat, ids])
         self.words = np.concatenate([self.words, np.frombuffer(b"".join(words), np.uint8)])
         self.word_sizes = np.concatenate([self.word_sizes, np.fromiter(map(len, words), np.int64, len(words))])
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
+import unicodedata
 from importlib.metadata import version
 
 import numpy as np
+import regex
 import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -15,6 +18,10 @@ from tokenizers import Tokenizer
 # How a byte-level tokenizer file cuts texts into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The same for a tokenizer file that ignores case and drops white space.
+LOWER_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
+LOWER_RULES = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+
 
 def byte_letters() -> dict[str, int]:
     """The letter that byte-level vocabularies write for each byte: printable Latin-1 as itself, the others from U+0100 on."""
@@ -63,6 +70,50 @@ class ByteTokenizer:
         return self.library.encode_to_numpy(text, allowed_special="all" if special else set(), disallowed_special=())
 
 
+class WordTokenizer:
+    """A lower-case vocabulary with tokens of its own for word ends, read from a ``.json`` file.
+
+    A space stands for the end of a word, which no word can hold. The tokens of one byte and a word end come before
+    all merges in such a vocabulary, so that plain merging by rank joins them first, as the file's own rules do.
+    """
+
+    def __init__(self, content: dict) -> None:
+        added, letters, ranks = {x["content"] for x in content["added_tokens"]}, byte_letters(), {}
+        for text, k in content["model"]["vocab"].items():
+            if text not in added:
+                word = text.removesuffix("</w>")
+                ranks[bytes(map(letters.__getitem__, word)) + b" " * (word != text)] = k
+        self.library = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self.find, self.line_end = regex.compile(LOWER_WORDS).findall, ranks[b"\n "]
+        # Libraries differ in how they class newer characters of other scripts.
+        self.unsure = re.compile("|".join(["[^\0-\u04ff]", *map(re.escape, added)])).search
+
+    @classmethod
+    def read(cls, path: str) -> WordTokenizer | None:
+        """The tokenizer of a file, or nothing if the file has other rules."""
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        model, cut, vocab = content["model"], content["pre_tokenizer"] or {}, content["model"]["vocab"]
+        if model["type"] != "BPE" or model.get("end_of_word_suffix") != "</w>" or (content["normalizer"] or {}).get("normalizers") != LOWER_RULES:
+            return None
+        split, *level = cut.get("pretokenizers", [{}])
+        words = split.get("pattern") == {"Regex": LOWER_WORDS} and split["invert"] and split["behavior"] == "Removed"
+        plain = not any(model.get(x) for x in ("dropout", "unk_token", "continuing_subword_prefix", "ignore_merges"))
+        level_fits = [(x["type"], x["use_regex"], x["add_prefix_space"]) for x in level] == [("ByteLevel", False, False)]
+        merged = [vocab["".join(x) if isinstance(x, list) else x.replace(" ", "", 1)] for x in model["merges"]]
+        ends = [vocab.get(f"{x}</w>", len(vocab)) for x in byte_letters()]
+        fits = words and plain and level_fits and merged == sorted(merged) and max(ends) < merged[0]
+        return cls(content) if fits else None
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, and the number of each; none may be ``unsure``."""
+        # Lower-casing by letter has one small sigma, whatever its place in a word.
+        cut = [" ".join(self.find(unicodedata.normalize("NFC", x).replace("Σ", "σ").lower())) for x in texts]
+        ids = self.library.encode_to_numpy(" \n ".join([*cut, ""]), disallowed_special=())
+        ends = np.flatnonzero(ids == self.line_end)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
+
 class PieceTokenizer:
     """A ``.model`` file of pieces; ``token_bytes`` has the bytes that each id stands for."""
 

@@ -4,6 +4,7 @@ import os
 import random
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -37,6 +38,22 @@ def test_byte_level_ids_equal_those_of_the_library():
     assert [x for x, y in zip(texts, found) if fast.ids(x).tolist() != y.ids] == []
 
 
+def test_word_ids_equal_those_of_the_library():
+    path, rng = tokenizer_file("word_bpe_49k.json"), random.Random(4)
+    assert tokenizer_files.WordTokenizer.read(tokenizer_file("byte_bpe_50k.json")) is None
+    fast, plain = tokenizer_files.WordTokenizer.read(path), Tokenizer.from_file(path)
+    tokens = [x.removesuffix("</w>") for x in plain.get_vocab() if x.isascii()]
+    texts = ["", " ", "\n", "a\nb \n c", "ΑΣ Σ'S", "I'LL we'Ve o's", "e\u0301 E\u0301\u0301", *[x or "" for x in made_up_texts()]]
+    texts += ["".join(rng.choices(tokens, k=5)) for _ in range(20000)]
+    texts += [f"a{chr(c)}b {chr(c)} 1{chr(c)}.{chr(c)}  {chr(c)}" for c in range(0x500)]
+    texts = [x for x in texts if not fast.unsure(x)]
+    ids, sizes = fast.encode(texts)
+    assert len(texts) > 21000 and fast.unsure("漢") and fast.unsure("a<|endoftext|>")
+    expected = [x.ids for x in plain.encode_batch(texts, add_special_tokens=False)]
+    found = [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])]
+    assert [x for x, a, b in zip(texts, found, expected) if a != b] == []
+
+
 @pytest.mark.parametrize("few", [True, False])
 def test_only_distinct_texts_that_the_cache_lacks_are_encoded(spark, scratch_dir, monkeypatch, few):
     monkeypatch.setattr(token_counts, "BROADCAST_DIGESTS", 1000 if few else 0)
