@@ -1,4 +1,4 @@
-"""Jobs on the film exports beyond the films table: history, search index, estimates, outliers and pages to fetch."""
+"""Jobs on the film exports beyond the films table: history, search index, estimates, outliers, pages to fetch and identities."""
 
 from __future__ import annotations
 
@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from cinelake.functions import cleaning as C
 from cinelake.functions.urls import DEFAULT_PREFIX, title_url
 from cinelake.operators import history, text_index
+from cinelake.operators.identity import same_films
 from cinelake.operators.ranking import exact_median, ordinal_within
 from cinelake.operators.regression import with_prediction
 from cinelake.plans.jobs import LIVE
+from cinelake.plans.landing import landing_film_rows
 from cinelake.plans.model import CLEANED_EXPORTS_SQL, RATIO_SQL, FilmModel, clean_exports, sql_nulled
 from cinelake.sinks.publish import TableStore
 from cinelake.sources import tables
@@ -124,6 +126,19 @@ def page_fetch_queue(spark: SparkSession, folder: str) -> DataFrame:
     return TableStore.for_input(spark, folder).publish(LIVE, {"page_fetch_queue": queue})["page_fetch_queue"]
 
 
+def film_names(spark: SparkSession, folder: str) -> DataFrame:
+    """``source, movie_id, title, year`` of the cleaned film rows in the exports and in the landing folder."""
+    found = {"exports": tables.film_export_texts(spark, folder), "landing": landing_film_rows(spark, folder)}
+    exports, landed = (clean_exports(raw).select(F.lit(source).alias("source"), F.col("id").alias("movie_id"), "title", "year") for source, raw in found.items())
+    return exports.unionByName(landed)
+
+
+def film_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish which films of the exports and the landing folder are the same, so that both can form one catalog."""
+    found = same_films(film_names(spark, folder))
+    return TableStore.for_input(spark, folder).publish(LIVE, {"film_identities": found})["film_identities"]
+
+
 # Reference SQL (DuckDB): every version of each film, from the raw exports.
 _VALUES_SQL = ", ".join(HISTORY_VALUES)
 FILM_HISTORY_SQL = f"""
