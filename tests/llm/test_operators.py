@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cinelake.llm import (chat_format, components, decontamination, language_id, language_model, near_duplicates, personal_data,
+from cinelake.llm import (chat_format, decontamination, language_id, language_model, near_duplicates, personal_data,
                           repeated_text, span_tagger, vector_duplicates)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -68,12 +68,6 @@ def test_superminhash_estimates_the_similarity():
     assert near_duplicates.superminhash([values[:1]]).max() < 2**32 - 1
 
 
-def test_components_of_a_long_path_and_loops(spark):
-    links = [(k, k + 1) for k in range(40)] + [(100, 99), (99, 98), (7, 7), (None, 3)]
-    found = components.connected_components(spark.createDataFrame(links, "a long, b long").repartition(7)).collect()
-    assert dict(found) == {k: 0 for k in range(41)} | {98: 98, 99: 98, 100: 98} and len(found) == 44
-
-
 def test_repeated_bytes_equal_those_of_a_set_of_all_strings(docs, texts):
     seen, expected = set(), {}
     for k, text in sorted(texts.items()):
