@@ -1,4 +1,8 @@
-"""Personal data in texts: patterns for four kinds, and a character tagger that adds what they miss."""
+"""Personal data in texts: patterns for four kinds, and a character tagger that adds what they miss.
+
+The tagger learns from the patterns' matches and from copies of them in other common forms, such as
+``name (at) host.org``, ``10[.]0[.]0[.]7`` or a phone number without its country.
+"""
 
 from __future__ import annotations
 
@@ -18,7 +22,18 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]++(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-SIGN = re.compile(r"[0-9@]")
+AT = r"(@|[(\[]at[)\]])"
+SIGN = re.compile(rf"[0-9]|{AT}")
+# What a span of the tagger has to look like, by kind.
+SHAPES = [
+    re.compile(x)
+    for x in (
+        rf"[A-Za-z0-9._%+-]+ ?{AT} ?[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        r"[0-9]+([ (\[]*\.[ )\]]*[0-9]+){3}",
+        r"[0-9]+([ ./_-]?[0-9]+)+",
+        r"[+(]?[0-9][ ().0-9-]+[0-9]",
+    )
+]
 
 STEP, MARGIN = 48, 24
 WINDOW = STEP + 2 * MARGIN
@@ -61,10 +76,46 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
+def respelled(kind: int, text: str, way: int) -> str:
+    """A match in one of three forms that people use and the patterns miss."""
+    digits = _digits(text)
+    if kind == 0:
+        return text.replace("@", (" @ ", "(at)", " [at] ")[way])
+    if kind == 1:
+        return text.replace(".", ("[.]", "(.)", " . ")[way])
+    if kind == 2:
+        return "./_"[way].join(digits[k : k + 4] for k in range(0, len(digits), 4))
+    area, office, line = digits[-10:-7], digits[-7:-4], digits[-4:]
+    return (f"({area}) {office}-{line}", f"{area}-{office}-{line}", f"0{area} {office} {line}")[way]
+
+
+def with_other_forms(text: str, spans: list[tuple[int, int, int]], way: int) -> tuple[str, list[tuple[int, int, int]]]:
+    """The text with its spans respelled, each in the next form, and where they are then."""
+    pieces, found, done, length = [], [], 0, 0
+    for place, (kind, start, end) in enumerate(sorted(spans, key=lambda x: x[1]), way):
+        if start >= done:
+            new = respelled(kind, text[start:end], place % 3)
+            length += start - done
+            found.append((kind, length, length + len(new)))
+            pieces += [text[done:start], new]
+            done, length = end, length + len(new)
+    return "".join(pieces) + text[done:], found
+
+
+def labelled_windows(text: str) -> list[tuple[bytes, bytes]]:
+    """Codes and tags of the windows of a text, and of its copies with the matches in other forms."""
+    spans, found = pattern_spans(text), []
+    for body, known in [(text, spans), *(with_other_forms(text, spans, way) for way in range(3) if spans)]:
+        codes, starts = windows(body)
+        tags = _tags(len(body), known)
+        found += [(x.tobytes(), tags[s : s + WINDOW].tobytes()) for x, s in zip(codes, starts)]
+    return found
+
+
 def windows(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Overlapping windows around every digit and ``@``, as character codes, and where their middles begin.
+    """Overlapping windows around every digit and at sign, as character codes, and where their middles begin.
 
-    Each kind holds one of these characters, so no other part of a text can have any.
+    Each kind holds one of these, so no other part of a text can have any.
     """
     signs = np.array([x.start() for x in SIGN.finditer(text)], np.int64)
     cells = np.unique(np.concatenate([(signs + k) // STEP for k in (-MARGIN, 0, MARGIN)]))
@@ -83,20 +134,15 @@ def _tags(length: int, spans: list[tuple[int, int, int]]) -> np.ndarray:
     return tags
 
 
-def fit(docs: DataFrame, rows: int = 6_000, examples: int = 6_000, steps: int = 160) -> SpanTagger:
-    """Train the tagger on windows of ``docs(doc_id, text)`` labelled with the spans of the patterns.
+def fit(docs: DataFrame, rows: int = 6_000, examples: int = 6_000, steps: int = 500) -> SpanTagger:
+    """Train the tagger on windows of ``docs(doc_id, text)``, labelled by the patterns, and of copies with other forms.
 
     About ``rows`` documents are used, chosen by a hash of ``doc_id``, and at most ``examples`` windows of them.
     """
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for text in batch.column("text").to_pylist():
-                if text and SIGN.search(text):
-                    codes, starts = windows(text)
-                    tags = _tags(len(text), pattern_spans(text))
-                    found += [(x.tobytes(), tags[s : s + WINDOW].tobytes()) for x, s in zip(codes, starts)]
+            found = [x for text in batch.column("text").to_pylist() if text and SIGN.search(text) for x in labelled_windows(text)]
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.binary()) for k in (0, 1)], ["codes", "tags"])
 
     share = rows / max(1, docs.count())
@@ -153,8 +199,8 @@ def with_personal_data(docs: DataFrame, tagger: SpanTagger, column: str = "perso
                     taken = np.zeros(len(text), bool)
                     for _, start, end in sure:
                         taken[start:end] = True
-                    more = [x for x in more if not taken[x[1] : x[2]].any() and len(_digits(text[x[1] : x[2]])) + text[x[1] : x[2]].count("@") > 0]
-                    more = [x for x in more if plausible(KINDS[x[0]], text[x[1] : x[2]]) and (x[0] or "@" in text[x[1] : x[2]])]
+                    more = [x for x in more if not taken[x[1] : x[2]].any() and SHAPES[x[0]].fullmatch(text, x[1], x[2])]
+                    more = [x for x in more if plausible(KINDS[x[0]], text[x[1] : x[2]])]
                     both = sorted([(*x, False) for x in sure] + [(*x, True) for x in more])
                     spans[k] = [{"kind": KINDS[a], "start": b, "end": c, "tagged": d} for a, b, c, d in both]
                     pieces, done = [], 0

@@ -170,6 +170,37 @@ def test_personal_data_is_found_and_masked(spark):
     assert found[100].masked is None and found[102].masked == "no data here" and not found[103].spans and not found[104].spans
 
 
+def test_tagger_finds_other_forms_in_held_out_texts(spark):
+    # All addresses, numbers and tokens are made up for the test.
+    rng = random.Random(8)
+
+    def word():
+        return "".join(rng.choices("abcdefghiklmnoprstu", k=rng.randint(2, 8)))
+
+    def number(digits):
+        return "".join(rng.choices("0123456789", k=digits))
+
+    def card():
+        start = "4" + number(14)
+        return next(start + x for x in "0123456789" if personal_data.plausible("card", start + x))
+
+    def match(kind):
+        return (f"{word()}.{word()}@{word()}.example", ".".join(str(rng.randrange(256)) for _ in range(4)), card(), f"+1 ({number(3)}) 555-{number(4)}")[kind]
+
+    def text(inside):
+        return f"{' '.join(word() for _ in range(12))} {inside} {' '.join(word() for _ in range(12))}."
+
+    decoys = [f"version {rng.randrange(9)}.0", f"token {rng.randbytes(20).hex()}", "on 2024-05-17 at noon"]
+    rows = [(k, text(match(k % 4) if k % 3 else rng.choice(decoys))) for k in range(900)]
+    tagger = personal_data.fit(spark.createDataFrame(rows, "doc_id long, text string"))
+    asked = {k: personal_data.with_other_forms(x, personal_data.pattern_spans(x), k // 4 % 3) for k in range(240) for x in [text(match(k % 4))]}
+    asked |= {1000 + k: (text(decoys[k % 3]), []) for k in range(60)}
+    table = spark.createDataFrame([(k, x) for k, (x, _) in asked.items()], "doc_id long, text string")
+    found = {x.doc_id: [(personal_data.KINDS.index(s.kind), s.start, s.end) for s in x.personal.spans] for x in personal_data.with_personal_data(table, tagger).collect()}
+    assert sum(found[k] == asked[k][1] for k in range(240)) >= 216
+    assert not any(found[1000 + k] for k in range(60))
+
+
 def test_vector_links_equal_a_comparison_of_all_pairs(spark):
     rng = np.random.default_rng(6)
     rows = rng.normal(size=(300, 12))
