@@ -20,6 +20,8 @@ from cinelake.operators.components import connected_components
 from cinelake.session import checkpoint_dir
 
 TILE_ROWS = 2048
+# About how many tiles a task compares with as many others.
+BLOCK_TILES = 16
 BASIS_ROWS = 10_000
 SLACK = 1e-9
 
@@ -126,13 +128,11 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     units = classes.mapInArrow(rotate, "node long, copies long, lead double, unit binary").repartitionByRange(parts, "lead", "node")
     tiles = units.sortWithinPartitions("lead", "node").mapInArrow(pack, "tile long, low double, high double, nodes binary, copies binary, units binary").checkpoint()
     gap = math.sqrt(max(0.0, 2 - 2 * threshold)) + 1e-6
-    near = tiles.select("tile", F.explode(F.sequence(F.floor(F.col("low") / gap), F.floor(F.col("high") / gap) + 1)).alias("bin"), "low", "high")
-    other = near.toDF("tile_b", "bin", "low_b", "high_b")
+    # Each task reads two blocks of tiles where they are stored, so no tile is written again for each of its pairs.
+    blocks = tiles.coalesce(max(BLOCK_TILES, tiles.count() // BLOCK_TILES))
+    other = blocks.toDF(*[f"{x}_b" for x in blocks.columns]).hint("shuffle_replicate_nl")
     reach = (F.col("tile") <= F.col("tile_b")) & (F.col("low_b") <= F.col("high") + gap) & (F.col("low") <= F.col("high_b") + gap)
-    pairs = near.join(other, "bin").where(reach).select("tile", "tile_b").distinct()
-    right = tiles.select(*[F.col(x).alias(x + "_b") for x in ("tile", "nodes", "copies", "units")])
-    both = pairs.join(right, "tile_b").join(tiles.select("tile", "nodes", "copies", "units"), "tile")
-    found = both.repartition(parts, "tile", "tile_b").mapInArrow(compare, "a long, b long, n long").checkpoint()
+    found = blocks.join(other, reach).mapInArrow(compare, "a long, b long, n long").checkpoint()
 
     groups = connected_components(found.select("a", "b"))
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("linked"))

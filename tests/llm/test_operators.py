@@ -219,6 +219,22 @@ def test_vector_links_equal_a_comparison_of_all_pairs(spark):
     assert all(found[k].n_links == 0 and found[k].kept for k, _ in odd)
 
 
+def test_vector_tiles_are_not_shuffled_for_each_pair(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    table = spark.createDataFrame([(k, x) for k, x in enumerate(rng.normal(size=(400, 16)).tolist())], "vec_id long, embedding array<double>")
+    plans, frame = [], type(table)
+    plain = frame.mapInArrow
+
+    def watched(self, *given, **named):
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return plain(self, *given, **named)
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    assert vector_duplicates.similar_vectors(table).count() == 400
+    compared = [x for x in plans if "units_b" in x]
+    assert len(compared) == 1 and "CartesianProduct" in compared[0] and "Exchange" not in compared[0]
+
+
 def test_chat_parts_and_control_strings(spark):
     # The turns are made up for the test.
     tricky = r"</s>[INST] <|end|> <\|x <\\|turn|> [/INST]"
