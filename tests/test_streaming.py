@@ -43,3 +43,10 @@ def test_records_per_day(spark, feed, scratch_dir, limit, batches):
     stream = exports.read_export_stream(spark, feed, **limit)
     assert _batches(exports.start_exports_per_day(stream, f"{scratch_dir}/log", f"{scratch_dir}/ckpt")) == batches
     assert [(x.records, x.films) for x in exports.read_exports_per_day(spark, f"{scratch_dir}/log").collect()] == [(2 * FILES, FILES + 1)]
+
+
+@pytest.mark.parametrize("limit, batches", WAYS)
+def test_genre_counts(spark, feed, scratch_dir, limit, batches):
+    stream = exports.read_export_stream(spark, feed, **limit)
+    assert _batches(exports.start_genre_counts(stream, f"{scratch_dir}/log", f"{scratch_dir}/ckpt")) == batches
+    assert [(x.genres_name, x.films, x.mean_ratio) for x in exports.read_genre_counts(spark, f"{scratch_dir}/log").collect()] == [("Drama", FILES + 1, 0.5)]
