@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from cinelake.sinks.publish import TableStore
 from cinelake.streaming import exports
 
 FILES = 6
@@ -50,3 +51,10 @@ def test_genre_counts(spark, feed, scratch_dir, limit, batches):
     stream = exports.read_export_stream(spark, feed, **limit)
     assert _batches(exports.start_genre_counts(stream, f"{scratch_dir}/log", f"{scratch_dir}/ckpt")) == batches
     assert [(x.genres_name, x.films, x.mean_ratio) for x in exports.read_genre_counts(spark, f"{scratch_dir}/log").collect()] == [("Drama", FILES + 1, 0.5)]
+
+
+def test_films_table_takes_small_files_in_one_commit(spark, feed, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/store")
+    exports.start_incremental_refresh(exports.read_export_stream(spark, feed), store, f"{scratch_dir}/ckpt").awaitTermination()
+    assert store.commits("merged").select("run_id").distinct().count() == 1
+    assert sorted(x.movie_id for x in exports.read_incremental_movies(store).collect()) == list(range(FILES + 1))
