@@ -58,3 +58,10 @@ def test_films_table_takes_small_files_in_one_commit(spark, feed, scratch_dir):
     exports.start_incremental_refresh(exports.read_export_stream(spark, feed), store, f"{scratch_dir}/ckpt").awaitTermination()
     assert store.commits("merged").select("run_id").distinct().count() == 1
     assert sorted(x.movie_id for x in exports.read_incremental_movies(store).collect()) == list(range(FILES + 1))
+
+
+@pytest.mark.parametrize("limit, batches", WAYS)
+def test_staging(spark, feed, scratch_dir, limit, batches):
+    stream = exports.read_export_stream(spark, feed, **limit)
+    assert _batches(exports.start_staging(stream, f"{scratch_dir}/sink", f"{scratch_dir}/ckpt")) == batches
+    assert exports.read_staging(spark, f"{scratch_dir}/sink").count() == 2 * FILES
