@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinelake.sources import landing
+from cinelake.streaming import BATCH_BYTES
 
 BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_landing_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def read_landing_stream(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Files appearing under ``folder`` (any depth), oldest first, with paths relative to it."""
     stream = (
         spark.readStream.format("binaryFile").schema(BINARY_SCHEMA)
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .load(folder)
     )
     return stream.select(

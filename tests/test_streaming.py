@@ -5,7 +5,7 @@ import os
 import pytest
 
 from cinelake.sinks.publish import TableStore
-from cinelake.streaming import exports
+from cinelake.streaming import exports, landing
 
 FILES = 6
 
@@ -65,3 +65,16 @@ def test_staging(spark, feed, scratch_dir, limit, batches):
     stream = exports.read_export_stream(spark, feed, **limit)
     assert _batches(exports.start_staging(stream, f"{scratch_dir}/sink", f"{scratch_dir}/ckpt")) == batches
     assert exports.read_staging(spark, f"{scratch_dir}/sink").count() == 2 * FILES
+
+
+@pytest.mark.parametrize("limit, batches", WAYS)
+def test_landing_files(spark, scratch_dir, limit, batches):
+    for k in range(FILES):  # made-up film rows
+        os.makedirs(f"{scratch_dir}/feed/{k}")
+        with open(f"{scratch_dir}/feed/{k}/movies_metadata.csv", "w") as out:
+            out.write(f"id,title\n{k},Film\n")
+    _stamp(f"{scratch_dir}/feed")
+    query = landing.start_landing_stream(landing.read_landing_stream(spark, f"{scratch_dir}/feed", **limit), f"{scratch_dir}/sink", f"{scratch_dir}/ckpt")
+    query.awaitTermination()
+    assert spark.read.parquet(f"{scratch_dir}/sink").select("_batch_id").distinct().count() == batches
+    assert sorted(x.id for x in landing.read_landing_rows(spark, f"{scratch_dir}/sink").collect()) == [str(k) for k in range(FILES)]
