@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cinelake.streaming import changelog
+from cinelake.streaming import BATCH_BYTES, changelog
 
 SNAPSHOT_SCHEMA = "url string, status int, html string, fetched_at timestamp"
 
 
-def read_snapshot_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def read_snapshot_stream(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     return (
         spark.readStream.schema(SNAPSHOT_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("recursiveFileLookup", "true")
         .parquet(folder)
     )

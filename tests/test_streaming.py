@@ -5,7 +5,7 @@ import os
 import pytest
 
 from cinelake.sinks.publish import TableStore
-from cinelake.streaming import exports, landing
+from cinelake.streaming import exports, landing, pages
 
 FILES = 6
 
@@ -78,3 +78,14 @@ def test_landing_files(spark, scratch_dir, limit, batches):
     query.awaitTermination()
     assert spark.read.parquet(f"{scratch_dir}/sink").select("_batch_id").distinct().count() == batches
     assert sorted(x.id for x in landing.read_landing_rows(spark, f"{scratch_dir}/sink").collect()) == [str(k) for k in range(FILES)]
+
+
+@pytest.mark.parametrize("limit, batches", WAYS)
+def test_latest_pages(spark, scratch_dir, limit, batches):
+    for k in range(FILES):  # made-up fetches of one page, the newest first
+        row = f"SELECT 'u' AS url, 200 AS status, 'page {k}' AS html, timestamp'2020-01-0{FILES - k}' AS fetched_at"
+        spark.sql(row).write.parquet(f"{scratch_dir}/feed/{k}")
+    _stamp(f"{scratch_dir}/feed")
+    stream = pages.read_snapshot_stream(spark, f"{scratch_dir}/feed", **limit)
+    assert _batches(pages.start_latest_pages(stream, f"{scratch_dir}/log", f"{scratch_dir}/ckpt")) == batches
+    assert [x.html for x in pages.read_latest_pages(spark, f"{scratch_dir}/log").collect()] == ["page 0"]
