@@ -136,7 +136,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     with nothing; rows without an id have no component and are kept; rows that repeat an id share its group.
 
     Equal sets are one node. Nodes with an equal band of their signatures share a bucket, and each is
-    compared with the smallest node of its bucket. The nodes of buckets that still hold several groups are
+    compared with the most central node of its bucket, the one that meets most others in all its buckets. The nodes of buckets that still hold several groups are
     then compared with those of other groups that share a rare shingle, which finds all links left between them.
     So a large group of copies takes one comparison per document and bucket, a passage that many documents
     share makes no pairs, and no link is lost.
@@ -149,13 +149,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = classes.checkpoint()
 
     members = classes.select("node", F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min(F.struct("node", "size")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    members = members.join(shared.select("bucket", "first"), "bucket").checkpoint()
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    # The text that others resemble most meets most of them in its buckets.
+    met = members.join(shared, "bucket").withColumn("met", F.sum("n").over(Window.partitionBy("node"))).drop("n").checkpoint()
+    central = met.groupBy("bucket").agg(F.max(F.struct("met", "node", "size")).alias("first"))
+    members = met.drop("met").join(central, "bucket").checkpoint()
     nodes = members.select(F.col("node").alias("doc_id")).distinct()
     sets = docs.join(nodes, "doc_id", "left_semi").mapInArrow(_set_reader(words), "node long, items array<long>").checkpoint()
 
     alike = F.least("size", "first.size") * 100 >= F.greatest("size", "first.size") * percent
-    pairs = members.where("first.node != node").where(alike).select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct()
+    pairs = members.where("first.node != node").where(alike).select(F.least("first.node", "node").alias("a"), F.greatest("first.node", "node").alias("b")).distinct()
     groups = connected_components(_verified(pairs, sets, percent)).checkpoint()
 
     labelled = members.select("bucket", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -201,6 +201,23 @@ def test_tagger_finds_other_forms_in_held_out_texts(spark):
     assert not any(found[1000 + k] for k in range(60))
 
 
+def test_copies_of_one_text_are_not_compared_with_each_other(spark, monkeypatch):
+    # Made up for the test: each copy has 80 percent or more in common with the last text only, not with other copies.
+    words = [f"w{k}" for k in range(200)]
+    places = random.Random(4)
+    table = [(k, " ".join(f"new{k}-{w}" if w in changed else w for w in words)) for k in range(200) for changed in [set(places.sample(words, 15))]]
+    compared, verified = [], near_duplicates._verified
+
+    def watched(pairs, sets, percent):
+        compared.append(pairs.count())
+        return verified(pairs, sets, percent)
+
+    monkeypatch.setattr(near_duplicates, "_verified", watched)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(table + [(200, " ".join(words))], "doc_id long, text string"), words=1).collect()
+    assert {x.component_id for x in found} == {0}
+    assert sum(compared) < 10 * len(table)
+
+
 def test_vector_links_equal_a_comparison_of_all_pairs(spark):
     rng = np.random.default_rng(6)
     rows = rng.normal(size=(300, 12))
