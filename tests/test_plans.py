@@ -3,6 +3,7 @@
 import pytest
 
 from cinelake.plans import reports
+from cinelake.sinks.publish import TableStore
 
 
 def _plan(df) -> str:
@@ -18,8 +19,16 @@ def test_no_single_partition_exchange(spark, sf001, name):
     assert "SinglePartition" not in _plan(df)
 
 
-def test_top_k_and_per_group_limits(spark, sf001):
-    assert "TakeOrderedAndProject" in _plan(reports.movies_top_1000(spark, sf001))
+def test_top_k_and_per_group_limits(spark, sf001, monkeypatch):
+    written, publish = {}, TableStore.publish
+
+    def watched(store, namespace, tables, *given, **named):
+        written.update({name: _plan(table) for name, table in tables.items()})
+        return publish(store, namespace, tables, *given, **named)
+
+    monkeypatch.setattr(TableStore, "publish", watched)
+    reports.movies_top_1000(spark, sf001)
+    assert "TakeOrderedAndProject" in written["movies_top_1000"]
     assert "WindowGroupLimit" in _plan(reports.top_ratio_per_genre(spark, sf001))
 
 
