@@ -14,6 +14,7 @@ from cinelake.operators.regression import with_prediction
 from cinelake.plans.jobs import LIVE
 from cinelake.plans.landing import landing_film_rows
 from cinelake.plans.model import CLEANED_EXPORTS_SQL, RATIO_SQL, FilmModel, clean_exports, sql_nulled
+from cinelake.session import checkpoint_dir
 from cinelake.sinks.publish import TableStore
 from cinelake.sources import tables
 
@@ -46,9 +47,11 @@ def film_history(spark: SparkSession, folder: str) -> DataFrame:
 def film_search_index(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a full-text index over the latest title and plot of each film, stored in term order."""
     records = film_records(tables.film_export_texts(spark, folder))
-    films = history.last_values(records, "movie_id", RECORD_ORDER, ["title", "overview"])
-    index = text_index.build_index(films, "movie_id", ["title", "overview"], "films")
-    ordered = index.repartitionByRange("term", "movie_id").sortWithinPartitions("term", "movie_id")
+    checkpoint_dir(spark)
+    films = history.last_values(records, "movie_id", RECORD_ORDER, ["title", "overview"]).checkpoint()
+    tasks = text_index.index_tasks(films, ["title", "overview"])
+    index = text_index.build_index(films, "movie_id", ["title", "overview"], "films", tasks)
+    ordered = index.repartitionByRange(tasks, "term", "movie_id").sortWithinPartitions("term", "movie_id")
     return TableStore.for_input(spark, folder).publish(LIVE, {"film_search_index": ordered})["film_search_index"]
 
 

@@ -99,3 +99,13 @@ def test_outliers_need_a_scale_and_both_amounts(spark):
     alike = films.selectExpr("movie_id", "if(movie_id = 50, 1e8, 1e0) budget", "1e0 revenue")
     assert catalog.outlying_amounts(alike).count() == 0
     assert catalog.outlying_amounts(films.limit(0)).count() == 0
+
+
+def test_more_text_takes_more_index_tasks(spark):
+    films = spark.createDataFrame([(k, f"Film {k}", "a plot" if k % 2 else None) for k in range(100)], "movie_id long, title string, overview string")
+    texts = ["title", "overview"]
+    tasks = text_index.index_tasks(films, texts, letters=50)
+    assert tasks == 20  # 690 letters of titles and 300 of plots
+    found = text_index.build_index(films, "movie_id", texts, "films", tasks)
+    assert sorted(found.collect()) == sorted(text_index.build_index(films, "movie_id", texts, "films").collect())
+    assert text_index.index_tasks(films, texts) == int(spark.conf.get("spark.sql.shuffle.partitions"))
