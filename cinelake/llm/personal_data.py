@@ -30,7 +30,7 @@ SHAPES = [
     for x in (
         rf"[A-Za-z0-9._%+-]+ ?{AT} ?[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
         r"[0-9]+([ (\[]*\.[ )\]]*[0-9]+){3}",
-        r"[0-9]+([ ./_-]?[0-9]+)+",
+        r"[0-9]([ ./_-]?[0-9])+",  # one way to match each digit, or long numbers would take forever to reject
         r"[+(]?[0-9][ ().0-9-]+[0-9]",
     )
 ]

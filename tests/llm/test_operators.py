@@ -4,6 +4,7 @@ import collections
 import math
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -201,6 +202,13 @@ def test_tagger_finds_other_forms_in_held_out_texts(spark):
     assert not any(found[1000 + k] for k in range(60))
 
 
+def test_long_numbers_are_rejected_at_once():
+    start = time.process_time()
+    assert personal_data.SHAPES[2].fullmatch("4" * 26 + "x") is None  # a made-up number
+    assert time.process_time() - start < 1
+    assert personal_data.SHAPES[2].fullmatch("4929.1234/5678_90-12")
+
+
 def test_copies_of_one_text_are_not_compared_with_each_other(spark, monkeypatch):
     # Made up for the test: each copy has 80 percent or more in common with the last text only, not with other copies.
     words = [f"w{k}" for k in range(200)]
