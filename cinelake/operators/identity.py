@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.operators.components import connected_components
@@ -13,6 +13,8 @@ from cinelake.session import checkpoint_dir
 
 # Shorter titles match only if they are equal.
 LEAST_LETTERS = 8
+# Enough that no two forms of billions share a digest by chance.
+DIGEST_BYTES = 16
 
 
 def plain_title(title: Column) -> Column:
@@ -20,23 +22,36 @@ def plain_title(title: Column) -> Column:
     return F.array_join(F.regexp_extract_all(F.lower(title), F.lit(TERM), 0), " ")
 
 
-def _spellings(name: Column) -> Column:
-    """Digests under which titles one letter apart meet, and whether meeting there is enough.
+def _spellings(year: Column, name: Column) -> Column:
+    """A short digest of the title and of each form of it without one letter, and the letter's place (0: none).
 
-    Titles that differ in one letter share a form with a gap in its place. A title that lacks a letter of another
-    one equals a form of it without that letter; two such forms may also meet without any title that equals them.
+    Titles that differ in one letter share a form that lacks it at the same place. A title that lacks a letter of
+    another one equals a form of it. The year is part of the digests, so titles of other years do not meet.
     """
 
-    def form(text: Column, enough: bool) -> Column:
-        return F.struct(F.unhex(F.sha2(text, 256)).alias("form"), F.lit(enough).alias("enough"))
+    def form(text: Column, place: Column) -> Column:
+        digest = F.unhex(F.sha2(F.concat_ws(" ", year.cast("string"), text), 256))
+        return F.struct(F.substring(digest, 1, DIGEST_BYTES).alias("form"), place.cast("int").alias("place"))
 
-    def around(place: Column, gap: str) -> Column:
-        return F.concat(F.substring(name, F.lit(1), place - 1), F.lit(gap), F.substring(name, place + 1, F.length(name)))
+    def without(place: Column) -> Column:
+        return F.concat(F.substring(name, F.lit(1), place - 1), F.substring(name, place + 1, F.length(name)))
 
     letters = F.filter(F.sequence(F.lit(1), F.length(name)), lambda k: F.substring(name, k, F.lit(1)).rlike(r"\p{L}"))
-    gaps = F.transform(letters, lambda k: form(around(k, "\0"), True))
-    shorter = F.when(F.length(name) > LEAST_LETTERS, F.transform(letters, lambda k: form(around(k, ""), False)))
-    return F.concat(F.array(form(name, True)), gaps, F.coalesce(shorter, F.array().cast("array<struct<form:binary,enough:boolean>>")))
+    return F.concat(F.array(form(name, F.lit(0))), F.transform(letters, lambda k: form(without(k), k)))
+
+
+def _respelled(titles: DataFrame) -> DataFrame:
+    """Links ``a, b`` between the ``first`` films of titles of eight characters or more that are one letter apart.
+
+    Where a whole title meets forms of others, all of them match it. Elsewhere only forms that lack a letter at the
+    same place match. Every form is shuffled once, as its digest, place and film.
+    """
+    long_titles = titles.where(F.length("called.name") >= LEAST_LETTERS)
+    forms = long_titles.select("first", F.inline(_spellings(F.col("called.year"), F.col("called.name")))).repartition("form")
+    at_place, at_form = Window.partitionBy("form", "place"), Window.partitionBy("form")
+    met = forms.withColumn("near", F.min("first").over(at_place))
+    met = met.withColumn("least", F.min("first").over(at_form)).withColumn("whole", F.min("place").over(at_form) == 0)
+    return met.select(F.when(F.col("whole"), F.col("least")).otherwise(F.col("near")).alias("a"), F.col("first").alias("b")).where("a != b")
 
 
 def same_films(named: DataFrame) -> DataFrame:
@@ -61,11 +76,7 @@ def same_films(named: DataFrame) -> DataFrame:
     leads = held.groupBy("film").agg(F.min("first").alias("lead"), F.count("*").alias("n")).checkpoint()
     renamed = join_per_key(held, leads, "film", "n").select(F.col("lead").alias("a"), F.col("first").alias("b"))
 
-    long_titles = titles.where(F.length("called.name") >= LEAST_LETTERS)
-    forms = long_titles.select("first", "called.year", F.inline(_spellings(F.col("called.name"))))
-    meeting = forms.groupBy("year", "form").agg(F.collect_set("first").alias("met"), F.bool_or("enough").alias("enough"))
-    respelled = meeting.where("enough and size(met) > 1").select(F.array_min("met").alias("a"), F.explode("met").alias("b"))
-    groups = connected_components(renamed.union(respelled).where("a != b").distinct()).withColumnsRenamed({"node": "lead", "component": "same"})
+    groups = connected_components(renamed.union(_respelled(titles)).where("a != b").distinct()).withColumnsRenamed({"node": "lead", "component": "same"})
 
     members = films.join(leads.select("film", "lead"), "film", "left").withColumn("lead", F.coalesce("lead", "film")).checkpoint()
     per_lead = members.groupBy("lead").agg(F.count("*").alias("n")).join(groups, "lead", "left")

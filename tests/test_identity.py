@@ -4,9 +4,10 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinelake.operators import components
-from cinelake.operators.identity import same_films
+from cinelake.operators.identity import _spellings, same_films
 from cinelake.plans import catalog
 from compare import rows_of_spark
 from test_catalog import plain_terms
@@ -75,3 +76,9 @@ def test_components_of_a_long_path_and_loops(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, 99), (99, 98), (7, 7), (None, 3)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long").repartition(7)).collect()
     assert dict(found) == {k: 0 for k in range(41)} | {98: 98, 99: 98, 100: 98} and len(found) == 44
+
+
+def test_each_title_has_one_short_form_for_each_letter(spark):
+    forms = spark.range(1).select(F.inline(_spellings(F.lit(1999), F.lit("rocket 2 moon")))).collect()
+    assert sorted(x.place for x in forms) == [0, 1, 2, 3, 4, 5, 6, 10, 11, 12, 13]
+    assert {len(x.form) for x in forms} == {16}
