@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.llm.arrays import release_memory
 from cinelake.llm.span_tagger import SpanTagger, character_codes
 
 KINDS = ("email", "ip", "card", "phone")
@@ -144,6 +145,7 @@ def fit(docs: DataFrame, rows: int = 6_000, examples: int = 6_000, steps: int =
         for batch in batches:
             found = [x for text in batch.column("text").to_pylist() if text and SIGN.search(text) for x in labelled_windows(text)]
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.binary()) for k in (0, 1)], ["codes", "tags"])
+            release_memory()
 
     share = rows / max(1, docs.count())
     chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).select(F.col("text").cast("string"))
@@ -210,6 +212,7 @@ def with_personal_data(docs: DataFrame, tagger: SpanTagger, column: str = "perso
                         done = max(done, end)
                     masked[k] = "".join(pieces) + text[done:]
             yield pa.StructArray.from_arrays([pa.array(spans, pa.list_(kind_of)), pa.array(masked, pa.string())], ["spans", "masked"])
+            release_memory()
 
     find.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return docs.withColumn(column, F.arrow_udf(find, f"spans {FOUND}, masked string")(F.col("text").cast("string")))
