@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cinelake.streaming import BATCH_BYTES, changelog
+from cinelake.streaming import BATCH_BYTES, changelog, start
 
 SNAPSHOT_SCHEMA = "url string, status int, html string, fetched_at timestamp"
 
@@ -31,9 +31,7 @@ def start_latest_pages(stream: DataFrame, log: str, checkpoint: str, once: bool
         F.max_by(F.struct("status", "html", "fetched_at"), "fetched_at").alias("p")
     ).select("url", "p.status", "p.html", "p.fetched_at")
     writer = state.writeStream.outputMode("update").foreachBatch(changelog.appender(log))
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return start(stream.sparkSession, writer, checkpoint, once)
 
 
 def read_latest_pages(spark: SparkSession, log: str) -> DataFrame:

@@ -4,8 +4,9 @@ import os
 
 import pytest
 
+from cinelake.session import settings
 from cinelake.sinks.publish import TableStore
-from cinelake.streaming import exports, landing, pages
+from cinelake.streaming import STATE_PARTITIONS, exports, landing, pages
 
 FILES = 6
 
@@ -53,6 +54,15 @@ def test_genre_counts(spark, feed, scratch_dir, limit, batches):
     assert [(x.genres_name, x.films, x.mean_ratio) for x in exports.read_genre_counts(spark, f"{scratch_dir}/log").collect()] == [("Drama", FILES + 1, 0.5)]
 
 
+def test_state_is_not_spread_as_widely_as_shuffles(spark, feed, scratch_dir):
+    with settings(spark, {"spark.sql.shuffle.partitions": str(2 * STATE_PARTITIONS)}):
+        stream = exports.read_export_stream(spark, feed)
+        exports.start_genre_counts(stream, f"{scratch_dir}/log", f"{scratch_dir}/ckpt").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(2 * STATE_PARTITIONS)
+    kept = [x for x in os.listdir(f"{scratch_dir}/ckpt/state/0") if x.isdigit()]
+    assert len(kept) == STATE_PARTITIONS
+
+
 def test_films_table_takes_small_files_in_one_commit(spark, feed, scratch_dir):
     store = TableStore(spark, f"{scratch_dir}/store")
     exports.start_incremental_refresh(exports.read_export_stream(spark, feed), store, f"{scratch_dir}/ckpt").awaitTermination()
