@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from cinelake.plans import merge
 from cinelake.session import settings
 from cinelake.sinks.publish import TableStore
 from cinelake.streaming import STATE_PARTITIONS, exports, landing, pages
@@ -63,6 +64,22 @@ def test_state_is_not_spread_as_widely_as_shuffles(spark, feed, scratch_dir):
     assert len(kept) == STATE_PARTITIONS
 
 
+def test_films_are_merged_with_adaptive_plans_and_few_partitions(spark, feed, scratch_dir, monkeypatch):
+    seen, plain = [], merge.merge_films
+
+    def merging(store, staged, buckets):
+        sessions = store.spark, staged.sparkSession
+        seen.extend((x.conf.get("spark.sql.shuffle.partitions"), x.conf.get("spark.sql.adaptive.enabled")) for x in sessions)
+        plain(store, staged, buckets)
+
+    monkeypatch.setattr(merge, "merge_films", merging)
+    store = TableStore(spark, f"{scratch_dir}/store")
+    with settings(spark, {"spark.sql.shuffle.partitions": str(2 * STATE_PARTITIONS)}):
+        exports.start_incremental_refresh(exports.read_export_stream(spark, feed), store, f"{scratch_dir}/ckpt").awaitTermination()
+    assert seen == [(str(STATE_PARTITIONS), "true")] * 2
+    assert exports.read_incremental_movies(store).count() == FILES + 1
+
+
 def test_films_table_takes_small_files_in_one_commit(spark, feed, scratch_dir):
     store = TableStore(spark, f"{scratch_dir}/store")
     exports.start_incremental_refresh(exports.read_export_stream(spark, feed), store, f"{scratch_dir}/ckpt").awaitTermination()
